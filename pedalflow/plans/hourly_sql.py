@@ -36,18 +36,20 @@ stage_weather AS (
 )
 """
 
-HOURLY_CTE = (
-    CLEAN_TRIPS_CTE
-    + """,
-events AS (
+
+def hourly_ctes(staged: str, suffix: str = "") -> str:
+    """CTE text for the hourly table, station dimension and station-hour mart
+    built from the staged-trips relation ``staged``; names get ``suffix``."""
+    return f"""
+events{suffix} AS (
   SELECT city, start_station_id AS station_id, date_trunc('hour', started_at) AS activity_hour,
          TRUE AS is_departure, trip_duration_sec, member_casual
-  FROM staged
+  FROM {staged}
   UNION ALL
   SELECT city, end_station_id, date_trunc('hour', ended_at), FALSE, trip_duration_sec, member_casual
-  FROM staged
+  FROM {staged}
 ),
-trips_hourly AS (
+trips_hourly{suffix} AS (
   SELECT city, station_id, activity_hour, CAST(activity_hour AS DATE) AS activity_date,
          CAST(count(*) FILTER (WHERE is_departure) AS BIGINT) AS departures,
          CAST(count(*) FILTER (WHERE NOT is_departure) AS BIGINT) AS arrivals,
@@ -57,49 +59,49 @@ trips_hourly AS (
             // (2 * count(*) FILTER (WHERE is_departure))) / 100 END AS avg_departure_duration_min,
          CAST(count(*) FILTER (WHERE is_departure AND member_casual = 'member') AS BIGINT) AS member_departures,
          CAST(count(*) FILTER (WHERE is_departure AND member_casual <> 'member') AS BIGINT) AS casual_departures
-  FROM events WHERE station_id IS NOT NULL
+  FROM events{suffix} WHERE station_id IS NOT NULL
   GROUP BY city, station_id, activity_hour
 ),
-sightings AS (
+sightings{suffix} AS (
   SELECT start_station_id AS station_id, start_station_name AS station_name, start_lat AS lat,
-         start_lng AS lon, started_at AS seen_at FROM staged
+         start_lng AS lon, started_at AS seen_at FROM {staged}
   UNION ALL
-  SELECT end_station_id, end_station_name, end_lat, end_lng, ended_at FROM staged
+  SELECT end_station_id, end_station_name, end_lat, end_lng, ended_at FROM {staged}
 ),
-trip_stations AS (
+trip_stations{suffix} AS (
   SELECT station_id, station_name, lat, lon,
          CASE WHEN lon < -74.02 AND lat > 40.66 THEN 'jc' ELSE 'nyc' END AS station_city
   FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY seen_at DESC,
             station_name NULLS LAST, lat NULLS LAST, lon NULLS LAST) AS rn
-        FROM sightings WHERE station_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)
+        FROM sightings{suffix} WHERE station_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)
   WHERE rn = 1
 ),
-mart_station_hourly AS (
+mart_station_hourly{suffix} AS (
   SELECT h.city, h.station_id, s.station_name, s.lat, s.lon, h.activity_hour, h.activity_date,
          h.departures, h.arrivals, h.avg_departure_duration_min, h.member_departures,
          h.casual_departures, CAST(hour(h.activity_hour) AS BIGINT) AS hour_of_day,
          CAST(dayofweek(h.activity_hour) + 1 AS BIGINT) AS day_of_week,
          dayofweek(h.activity_hour) IN (0, 6) AS is_weekend
-  FROM trips_hourly h LEFT JOIN trip_stations s ON h.station_id = s.station_id
-)
-"""
-)
+  FROM trips_hourly{suffix} h LEFT JOIN trip_stations{suffix} s ON h.station_id = s.station_id
+)"""
 
-DEMAND_CTE = (
-    HOURLY_CTE
-    + ","
-    + WEATHER_CTE
-    + """,
-mart_demand_weather AS (
+
+def demand_cte(station_hourly: str, name: str) -> str:
+    """CTE text joining a station-hour mart relation to the staged weather."""
+    return f"""
+{name} AS (
   SELECT m.city, m.station_id, m.station_name, m.lat, m.lon, m.activity_hour, m.activity_date,
          m.hour_of_day, m.day_of_week, m.is_weekend, m.departures, m.arrivals,
          m.avg_departure_duration_min, m.member_departures, m.casual_departures,
          w.temp_c, w.humidity_pct, w.precip_mm, w.wind_kmh, w.snow_cm
-  FROM mart_station_hourly m
+  FROM {station_hourly} m
   LEFT JOIN stage_weather w ON m.city = w.city AND m.activity_hour = w.weather_hour
-)
-"""
-)
+)"""
+
+
+HOURLY_CTE = CLEAN_TRIPS_CTE + "," + hourly_ctes("staged") + "\n"
+
+DEMAND_CTE = HOURLY_CTE + "," + WEATHER_CTE + "," + demand_cte("mart_station_hourly", "mart_demand_weather") + "\n"
 
 TRIPS_HOURLY_SQL = "WITH " + HOURLY_CTE + "SELECT * FROM trips_hourly"
 TRIP_STATIONS_SQL = "WITH " + HOURLY_CTE + "SELECT * FROM trip_stations"
