@@ -10,7 +10,7 @@ hub station costs one pre-aggregated row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import (
@@ -22,7 +22,7 @@ from pedalflow.functions import (
     mean_hundredths,
     rounded_hundredths,
 )
-from pedalflow.operators import first_per_key
+from pedalflow.operators import first_per_key, run_versions
 from pedalflow.plans.trips import DEFAULT_INGEST_TS, clean_trips, landed_trips, stage_trips
 from pedalflow.plans.weather import stage_weather, weather_from_payloads
 from pedalflow.session import ensure_utc, table_path
@@ -280,3 +280,40 @@ def mart_demand_weather_table(spark: SparkSession, source_dir: str, path: str |
     features and weather, written partitioned by activity date."""
     path = path or table_path(spark, source_dir, "mart_demand_weather")
     return write_hourly(spark, build_demand_weather(spark, source_dir), path, DEMAND_WEATHER_COLUMNS)
+
+
+def trip_station_history(trips: DataFrame) -> DataFrame:
+    """Versions of each trip station's name over time.
+
+    Sightings are ordered per station by time, then name, lat and lon
+    ascending (NULLs last).  A version is a maximal run of consecutive
+    sightings with the same name (NULL-safe); its coordinates are those of its
+    first sighting and it is valid until the next version starts.
+    """
+    order = [
+        F.col("seen_at").asc(),
+        F.col("station_name").asc_nulls_last(),
+        F.col("lat").asc_nulls_last(),
+        F.col("lon").asc_nulls_last(),
+    ]
+    runs = run_versions(station_sightings(trips), "station_id", order, ["station_name"], "seen_at")
+    versions = runs.groupBy("station_id", "__run").agg(
+        F.min(F.struct("seen_at", "lat", "lon")).alias("first"),
+        F.first("station_name", ignorenulls=False).alias("station_name"),
+        F.count("*").alias("sightings"),
+    )
+    nxt = Window.partitionBy("station_id").orderBy("__run")
+    return versions.select(
+        "station_id",
+        "station_name",
+        F.col("first.lat").alias("lat"),
+        F.col("first.lon").alias("lon"),
+        F.col("first.seen_at").alias("valid_from"),
+        F.lead("first.seen_at").over(nxt).alias("valid_to"),
+        "sightings",
+    )
+
+
+def trip_station_history_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return trip_station_history(_staged(spark, source_dir))

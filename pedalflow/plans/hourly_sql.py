@@ -131,3 +131,28 @@ SELECT city, weather_hour + INTERVAL 1 HOUR AS gap_start, next_hour - INTERVAL 1
 FROM nxt WHERE next_hour > weather_hour + INTERVAL 1 HOUR
 """
 )
+
+TRIP_STATION_HISTORY_SQL = (
+    "WITH "
+    + HOURLY_CTE
+    + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY seen_at, station_name NULLS LAST,
+                                lat NULLS LAST, lon NULLS LAST) AS rn
+  FROM sightings WHERE station_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+),
+marked AS (
+  SELECT *, CASE WHEN rn = 1 OR station_name IS DISTINCT FROM lag(station_name) OVER w THEN 1 ELSE 0 END AS st
+  FROM ordered WINDOW w AS (PARTITION BY station_id ORDER BY rn)
+),
+runs AS (SELECT *, sum(st) OVER (PARTITION BY station_id ORDER BY rn) AS run FROM marked),
+versions AS (
+  SELECT station_id, run, arg_min_null(station_name, rn) AS station_name, arg_min_null(lat, rn) AS lat,
+         arg_min_null(lon, rn) AS lon, min(seen_at) AS valid_from, CAST(count(*) AS BIGINT) AS sightings
+  FROM runs GROUP BY station_id, run
+)
+SELECT station_id, station_name, lat, lon, valid_from,
+       lead(valid_from) OVER (PARTITION BY station_id ORDER BY run) AS valid_to, sightings
+FROM versions
+"""
+)

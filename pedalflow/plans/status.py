@@ -19,6 +19,7 @@ from pedalflow.plans.stations import feed_station_coverage, info_feeds, load_sta
 from pedalflow.session import ensure_utc, table_path
 from pedalflow.sinks import read_back, write_table
 from pedalflow.sources import read_table
+from pedalflow.sources.feeds import feed_station_elements
 
 COUNTS = ["num_bikes_available", "num_ebikes_available", "num_docks_available", "num_bikes_disabled", "num_docks_disabled"]
 FLAGS = ["is_installed", "is_renting", "is_returning"]
@@ -326,3 +327,22 @@ def station_empty_full_minutes_report(spark: SparkSession, source_dir: str) -> D
 def feed_station_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     info = stage_station_info(load_station_info(info_feeds(spark, source_dir)))
     return feed_station_coverage(staged_status(spark, source_dir), info)
+
+
+FEED_EXPLODE_COLUMNS = ["file_path", "feed_last_updated", "publish_time", *TYPED_FIELDS]
+
+
+def status_feed_explode(feeds: DataFrame) -> DataFrame:
+    """Typed rows per station per landed feed, for batch backfills.
+
+    A file landed twice gives its rows twice; ``publish_time`` is the file's
+    landing time.
+    """
+    rows = feed_station_elements(feeds)
+    typed = typed_status_fields(F.col("station"))[:-1]
+    return rows.select("file_path", "feed_last_updated", F.col("modified_at").alias("publish_time"), *typed)
+
+
+def status_feed_explode_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return status_feed_explode(read_table(spark, source_dir, "status_feeds"))

@@ -294,3 +294,13 @@ SELECT station_id, arg_min_null(name, fetched_at) AS name, arg_min_null(lat, fet
 FROM runs GROUP BY station_id, run
 """
 )
+
+STATUS_FEED_EXPLODE_SQL = f"""
+WITH feeds AS (
+  SELECT * FROM status_feeds WHERE json_valid(body) AND json_type(body, '$.data.stations') = 'ARRAY'
+),
+el AS (SELECT file_path, modified_at, body, unnest(json_extract(body, '$.data.stations[*]')) AS st FROM feeds)
+SELECT file_path, {_long(_scalar('body', 'last_updated'))} AS feed_last_updated, modified_at AS publish_time,
+    {typed_status_select('st')}
+FROM el WHERE json_type(st) = 'OBJECT'
+"""

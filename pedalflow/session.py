@@ -54,3 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = f"{work_root(spark)}/pedalflow/_lineage"
     sc.setCheckpointDir(root)
     return root
+
+
+def ship_with_tasks(module) -> None:
+    """Send the Python code of ``module`` with each task that runs it.
+
+    Functions that run on executors (``mapInPandas``, ``applyInPandas``) are
+    normally pickled by reference, which needs this package installed on
+    every executor.  Registering the module for pickling by value makes the
+    functions and the constants they use travel with the task instead.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -33,3 +33,9 @@ def test_matches_duckdb(spark, name, folder):
     build, sql = CASES[name]
     src = sf_dir(folder)
     assert_same(build(spark, src), duck(src), sql, digits=10)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_status_feed_explode(spark, folder):
+    src = sf_dir(folder)
+    assert_same(status.status_feed_explode_report(spark, src), duck(src), status_sql.STATUS_FEED_EXPLODE_SQL)

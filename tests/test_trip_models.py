@@ -30,3 +30,9 @@ def test_matches_duckdb(spark, name, folder):
     build, sql = CASES[name]
     src = sf_dir(folder)
     assert_same(build(spark, src), duck(src), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trip_station_history(spark, folder):
+    src = sf_dir(folder)
+    assert_same(hourly.trip_station_history_report(spark, src), duck(src), hourly_sql.TRIP_STATION_HISTORY_SQL)
