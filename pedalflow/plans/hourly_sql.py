@@ -156,3 +156,21 @@ SELECT station_id, station_name, lat, lon, valid_from,
 FROM versions
 """
 )
+
+CLEAN_TRIPS_STREAM_SQL = (
+    "WITH "
+    + CLEAN_TRIPS_CTE
+    + """
+SELECT ride_id, started_at, ended_at, start_station_id, end_station_id, city, trip_duration_sec, start_date
+FROM clean
+"""
+)
+
+TRIPS_HOURLY_STREAM_SQL = (
+    "WITH "
+    + HOURLY_CTE
+    + """
+SELECT city, station_id, activity_hour, departures, arrivals, member_departures, casual_departures
+FROM trips_hourly
+"""
+)

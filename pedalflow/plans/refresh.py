@@ -44,7 +44,7 @@ from pedalflow.plans.stations import (
 from pedalflow.plans.status import CHANGE_COLUMNS, stage_station_status, station_status_changes
 from pedalflow.plans.trips import DEFAULT_INGEST_TS, TRIP_COLUMNS, clean_trips, stage_trips
 from pedalflow.plans.weather import RAW_WEATHER_COLUMNS, RAW_WEATHER_SCHEMA, load_weather, stage_weather
-from pedalflow.session import dataset_root, ensure_utc
+from pedalflow.session import dataset_root, ensure_utc, path_exists
 from pedalflow.sinks import overwrite_partitions, read_back, write_partitioned, write_snapshot, write_table
 from pedalflow.sources import read_table
 
@@ -73,10 +73,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS"))
+        return path_exists(spark, self.path(table) + "/_SUCCESS")
 
     def read(self, spark: SparkSession, table: str, columns) -> DataFrame:
         return read_back(spark, self.path(table), columns)

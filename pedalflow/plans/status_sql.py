@@ -304,3 +304,13 @@ SELECT file_path, {_long(_scalar('body', 'last_updated'))} AS feed_last_updated,
     {typed_status_select('st')}
 FROM el WHERE json_type(st) = 'OBJECT'
 """
+
+STATION_LATEST_STATUS_STREAM_SQL = (
+    "WITH "
+    + STAGE_STATUS_CTE
+    + f"""
+SELECT station_id, publish_time, num_bikes_available, num_docks_available, is_renting, is_returning
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY {REVERSE_ORDER}) AS rn FROM status_rows)
+WHERE rn = 1
+"""
+)
