@@ -1,6 +1,6 @@
 """Reusable DataFrame operators: top-1 per key, change detection, runs, intervals."""
 
 from pedalflow.operators.ordering import first_per_key, number_rows
-from pedalflow.operators.changes import changed_rows, run_versions
+from pedalflow.operators.changes import changed_rows, sequence_changes
 
-__all__ = ["changed_rows", "first_per_key", "number_rows", "run_versions"]
+__all__ = ["changed_rows", "first_per_key", "number_rows", "sequence_changes"]

@@ -22,7 +22,7 @@ from pedalflow.functions import (
     mean_hundredths,
     rounded_hundredths,
 )
-from pedalflow.operators import first_per_key, run_versions
+from pedalflow.operators import first_per_key, sequence_changes
 from pedalflow.plans.trips import DEFAULT_INGEST_TS, clean_trips, landed_trips, stage_trips
 from pedalflow.plans.weather import stage_weather, weather_from_payloads
 from pedalflow.session import ensure_utc, table_path
@@ -288,7 +288,10 @@ def trip_station_history(trips: DataFrame) -> DataFrame:
     Sightings are ordered per station by time, then name, lat and lon
     ascending (NULLs last).  A version is a maximal run of consecutive
     sightings with the same name (NULL-safe); its coordinates are those of its
-    first sighting and it is valid until the next version starts.
+    first sighting and it is valid until the next version starts.  Runs are
+    found day by day per station (see ``sequence_changes``), so the busiest
+    hub station is spread over many tasks; only the version starts, a few per
+    station, are then ordered per station.
     """
     order = [
         F.col("seen_at").asc(),
@@ -296,21 +299,17 @@ def trip_station_history(trips: DataFrame) -> DataFrame:
         F.col("lat").asc_nulls_last(),
         F.col("lon").asc_nulls_last(),
     ]
-    runs = run_versions(station_sightings(trips), "station_id", order, ["station_name"], "seen_at")
-    versions = runs.groupBy("station_id", "__run").agg(
-        F.min(F.struct("seen_at", "lat", "lon")).alias("first"),
-        F.first("station_name", ignorenulls=False).alias("station_name"),
-        F.count("*").alias("sightings"),
-    )
-    nxt = Window.partitionBy("station_id").orderBy("__run")
-    return versions.select(
+    starts = sequence_changes(station_sightings(trips), "station_id", F.to_date("seen_at"), order, ["station_name"])
+    w = Window.partitionBy("station_id").orderBy("__pos")
+    next_pos = F.coalesce(F.lead("__pos").over(w), F.col("__count") + 1)
+    return starts.select(
         "station_id",
         "station_name",
-        F.col("first.lat").alias("lat"),
-        F.col("first.lon").alias("lon"),
-        F.col("first.seen_at").alias("valid_from"),
-        F.lead("first.seen_at").over(nxt).alias("valid_to"),
-        "sightings",
+        "lat",
+        "lon",
+        F.col("seen_at").alias("valid_from"),
+        F.lead("seen_at").over(w).alias("valid_to"),
+        (next_pos - F.col("__pos")).alias("sightings"),
     )
 
 

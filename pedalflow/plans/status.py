@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import json_scalar_texts, safe_long, tolerant_flag
-from pedalflow.operators import changed_rows, first_per_key
+from pedalflow.operators import first_per_key, sequence_changes
 from pedalflow.plans.stations import feed_station_coverage, info_feeds, load_station_info, stage_station_info
 from pedalflow.session import ensure_utc, table_path
 from pedalflow.sinks import read_back, write_table
@@ -64,9 +64,15 @@ def snapshot_order_key() -> Column:
 def station_status_changes(staged: DataFrame) -> DataFrame:
     """Each station's first snapshot and every snapshot whose tracked fields
     differ NULL-safely from the previous one.  ``is_installed`` and
-    ``last_reported`` are not tracked; A, B, A gives three rows."""
+    ``last_reported`` are not tracked; A, B, A gives three rows.
+
+    Snapshots are compared day by day per station, with each day's first
+    snapshot compared to the station's last snapshot of its previous day, so
+    a station with a very long history is spread over many tasks.
+    """
     rows = staged.filter(F.col("station_id").isNotNull())
-    return changed_rows(rows, "station_id", snapshot_order(), TRACKED).select(*CHANGE_COLUMNS)
+    day = F.to_date("publish_time")
+    return sequence_changes(rows, "station_id", day, snapshot_order(), TRACKED).select(*CHANGE_COLUMNS)
 
 
 def station_latest_status(staged: DataFrame) -> DataFrame:
