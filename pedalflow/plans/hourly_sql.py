@@ -174,3 +174,8 @@ SELECT city, station_id, activity_hour, departures, arrivals, member_departures,
 FROM trips_hourly
 """
 )
+
+WEATHER_EMPTY_RESPONSES_SQL = """
+SELECT city, fetched_at, body FROM weather_payloads
+WHERE coalesce(len(json_transform(body, '{"hourly": {"time": ["VARCHAR"]}}').hourly.time), 0) = 0
+"""

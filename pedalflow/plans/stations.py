@@ -218,3 +218,9 @@ def station_info_history_table(spark: SparkSession, source_dir: str, path: str |
     path = path or table_path(spark, source_dir, "station_info_history")
     station_info_history(info_feeds(spark, source_dir)).write.mode("overwrite").parquet(path)
     return read_back(spark, path, HISTORY_COLUMNS)
+
+
+def station_info_failed_loads_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-information responses whose load fails (no stations array)."""
+    ensure_utc(spark)
+    return failed_loads(info_feeds(spark, source_dir))

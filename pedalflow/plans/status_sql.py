@@ -314,3 +314,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY {REVERSE_ORD
 WHERE rn = 1
 """
 )
+
+STATION_INFO_FAILED_LOADS_SQL = """
+SELECT fetched_at, body FROM info_feeds
+WHERE NOT coalesce(json_valid(body) AND json_type(body, '$.data.stations') = 'ARRAY', FALSE)
+"""
+
+STATUS_FEED_EMPTY_FILES_SQL = """
+WITH usable AS (
+  SELECT file_path, unnest(json_extract(body, '$.data.stations[*]')) AS st FROM status_feeds
+  WHERE json_valid(body) AND json_type(body, '$.data.stations') = 'ARRAY'
+),
+produced AS (SELECT DISTINCT file_path FROM usable WHERE json_type(st) = 'OBJECT')
+SELECT file_path, modified_at FROM status_feeds WHERE file_path NOT IN (SELECT file_path FROM produced)
+"""

@@ -185,3 +185,9 @@ def weather_duplicate_hours_report(spark: SparkSession, source_dir: str) -> Data
 def weather_gaps_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return weather_gaps(stage_weather(weather_from_payloads(spark, source_dir)))
+
+
+def weather_empty_responses_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather responses that give no rows (error bodies, no hourly times)."""
+    ensure_utc(spark)
+    return empty_responses(weather_payloads(spark, source_dir))
