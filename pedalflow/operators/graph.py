@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on edge DataFrames, and a distributed row number.
+"""Iterative graph algorithms on edge DataFrames.
 
 Each iteration is a join of the current node values with the edges followed
 by an aggregation per node, all inside Spark.  Lineage is cut every few
@@ -8,9 +8,7 @@ folder, so a lost executor replays at most those iterations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 5
@@ -18,27 +16,6 @@ CHECKPOINT_EVERY = 5
 STEPS_PER_JOB = 10
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """1-based position of each row in a total order, without moving all rows
-    into one task.
-
-    Rows are range-partitioned by the order; each partition numbers its rows
-    locally and adds the number of rows in the partitions before it (a
-    running sum over one count per partition).
-    """
-    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    counts = ranged.groupBy("__pid").agg(F.count("*").alias("__n"))
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    )
-    out = local.join(offsets, "__pid")
-    return out.withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int")).drop(
-        "__pid", "__local", "__offset"
-    )
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 

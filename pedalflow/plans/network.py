@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.operators.graph import connected_components, global_row_number, pagerank
+from pedalflow.operators.graph import connected_components, pagerank
+from pedalflow.operators.ordering import global_row_number
 from pedalflow.plans.trips import DEFAULT_INGEST_TS, clean_trips, landed_trips
 from pedalflow.session import ensure_checkpoint_dir, ensure_utc
 

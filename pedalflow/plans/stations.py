@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from pedalflow.functions import classify_city, safe_long
 from pedalflow.operators.changes import any_changed
+from pedalflow.operators.ordering import global_row_number
 from pedalflow.session import ensure_utc, table_path
 from pedalflow.sinks import read_back, write_snapshot
 from pedalflow.sources import read_table
@@ -130,16 +131,13 @@ def station_info_history(responses: DataFrame) -> DataFrame:
     station comes back after a response that did not list it.  It ends at
     the next usable response that changes it or no longer lists it.
 
-    The response sequence (one row per fetch) is numbered with a window over
-    all responses; it grows with the number of fetches, not with stations.
+    Usable responses are numbered in fetch order with a distributed row
+    number, and each is paired with the next one by a join on that number.
     """
     usable = responses.filter(has_station_array(F.col("body"))).select("fetched_at").distinct()
-    seq_w = Window.orderBy("fetched_at")
-    seq = usable.select(
-        "fetched_at",
-        F.row_number().over(seq_w).alias("seq"),
-        F.lead("fetched_at").over(seq_w).alias("next_fetched_at"),
-    )
+    numbered = global_row_number(usable, [F.col("fetched_at").asc()], "seq")
+    following = numbered.select((F.col("seq") - 1).alias("seq"), F.col("fetched_at").alias("next_fetched_at"))
+    seq = numbered.join(following, "seq", "left")
     listed = flatten_stations(responses).filter(F.col("station_id").isNotNull())
     first_listing = listed.groupBy("station_id", F.col("ingest_ts").alias("fetched_at")).agg(
         F.min_by(F.struct(*ATTRIBUTES), F.col("pos")).alias("a")

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pedalflow.operators.graph import connected_components, global_row_number, pagerank
+from pedalflow.operators.graph import connected_components, pagerank
+from pedalflow.operators.ordering import global_row_number
 from pedalflow.plans import demand_models, network, trips
 from tests.conftest import sf_dir
 
