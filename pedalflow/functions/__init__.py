@@ -23,6 +23,7 @@ from pedalflow.functions.status import (
     json_scalar_texts,
     safe_long,
     tolerant_flag,
+    with_json_scalars,
 )
 
 __all__ = [
@@ -45,4 +46,5 @@ __all__ = [
     "safe_long",
     "to_double",
     "tolerant_flag",
+    "with_json_scalars",
 ]

@@ -6,7 +6,7 @@ Feeds spell counts as numbers or text and flags as 1/0, true/false, "1"/"0" or
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,16 +35,37 @@ def json_scalar_texts(doc: Column, fields: list[str]) -> dict[str, Column]:
 
     Numbers keep their written form, booleans become 'true'/'false'.  A field
     that is absent, JSON null, an object or an array gives NULL, and so does
-    every field when the document is not valid JSON.  The document is parsed
-    once into a struct of strings and once into a variant that tells the
-    value kinds apart.
+    every field when the document is not valid JSON.
+
+    The document is parsed once into a struct of strings, where objects and
+    arrays come back as their JSON text.  Only a text starting with '{' or
+    '[' can be such a value (or a string that merely starts that way), so the
+    costlier variant look-up that tells them apart runs for those rows only.
+    Use ``with_json_scalars`` to compute the parses once per row.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    texts = F.from_json(doc, schema)
-    variant = F.try_parse_json(doc)
+    return _scalar_texts(F.from_json(doc, _string_schema(fields)), F.try_parse_json(doc), fields)
+
+
+def _string_schema(fields: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
+
+
+def _scalar_texts(texts: Column, variant: Column, fields: list[str]) -> dict[str, Column]:
+    valid = variant.isNotNull()
     out = {}
     for f in fields:
+        text = texts[f]
+        suspicious = text.startswith("{") | text.startswith("[")
         kind = F.schema_of_variant(F.variant_get(variant, f"$.{f}", "variant"))
-        nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-        out[f] = F.when(variant.isNotNull() & ~F.coalesce(nested, F.lit(False)), texts[f])
+        nested = F.when(suspicious, kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(F.lit(False))
+        out[f] = F.when(valid & ~F.coalesce(nested, F.lit(False)), text)
     return out
+
+
+def with_json_scalars(df: DataFrame, doc: str, fields: list[str], prefix: str = "__json") -> tuple[DataFrame, dict[str, Column]]:
+    """Add the two parses of ``doc`` as columns (so each runs once per row)
+    and return the frame with the text column of each field."""
+    parsed = df.withColumn(f"{prefix}_texts", F.from_json(F.col(doc), _string_schema(fields))).withColumn(
+        f"{prefix}_variant", F.try_parse_json(F.col(doc))
+    )
+    return parsed, _scalar_texts(F.col(f"{prefix}_texts"), F.col(f"{prefix}_variant"), fields)

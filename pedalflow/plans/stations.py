@@ -18,7 +18,7 @@ from pedalflow.functions import classify_city, safe_long
 from pedalflow.operators.changes import any_changed
 from pedalflow.operators.ordering import global_row_number
 from pedalflow.session import ensure_utc, table_path
-from pedalflow.sinks import read_back, write_snapshot
+from pedalflow.sinks import materialize_view, read_back, write_snapshot
 from pedalflow.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -206,8 +206,7 @@ def load_station_info_table(spark: SparkSession, source_dir: str, path: str | No
 def stage_station_info_view(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     staged = stage_station_info(load_station_info(info_feeds(spark, source_dir)))
-    staged.createOrReplaceTempView("stage_station_info")
-    return spark.table("stage_station_info")
+    return materialize_view(staged, "stage_station_info")
 
 
 def station_info_history_table(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions import json_scalar_texts, safe_long, tolerant_flag
+from pedalflow.functions import json_scalar_texts, safe_long, tolerant_flag, with_json_scalars
 from pedalflow.operators import first_per_key, sequence_changes
 from pedalflow.plans.stations import feed_station_coverage, info_feeds, load_station_info, stage_station_info
 from pedalflow.session import ensure_utc, table_path
-from pedalflow.sinks import read_back, write_table
+from pedalflow.sinks import materialize_view, read_back, write_table
 from pedalflow.sources import read_table
 from pedalflow.sources.feeds import feed_station_elements
 
@@ -33,10 +33,7 @@ STALE_AFTER_SEC = 3600
 SLOT_SECONDS = 300
 
 
-def typed_status_fields(doc: Column) -> list[Column]:
-    """station_id, five counts, three flags and last_reported of a status
-    JSON document, plus the fetch time text as ``fetch_ingest_ts_raw``."""
-    text = json_scalar_texts(doc, STATUS_FIELDS)
+def _typed(text: dict[str, Column]) -> list[Column]:
     return (
         [text["station_id"].alias("station_id")]
         + [safe_long(text[c]).alias(c) for c in COUNTS]
@@ -45,10 +42,24 @@ def typed_status_fields(doc: Column) -> list[Column]:
     )
 
 
+def typed_status_fields(doc: Column) -> list[Column]:
+    """station_id, five counts, three flags and last_reported of a status
+    JSON document, plus the fetch time text as ``fetch_ingest_ts_raw``."""
+    return _typed(json_scalar_texts(doc, STATUS_FIELDS))
+
+
+def with_typed_status(df: DataFrame, doc: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with the document parsed once per row, and the typed field
+    columns computed from that parse."""
+    parsed, text = with_json_scalars(df, doc, STATUS_FIELDS)
+    return parsed, _typed(text)
+
+
 def stage_station_status(messages: DataFrame) -> DataFrame:
     """One typed row per message, repeats included; invalid JSON gives NULL
     fields and keeps its publish time."""
-    return messages.select(*typed_status_fields(F.col("data")), "publish_time")
+    parsed, typed = with_typed_status(messages, "data")
+    return parsed.select(*typed, "publish_time")
 
 
 def snapshot_order() -> list[Column]:
@@ -276,8 +287,7 @@ def staged_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_station_status_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    staged_status(spark, source_dir).createOrReplaceTempView("stage_station_status")
-    return spark.table("stage_station_status")
+    return materialize_view(staged_status(spark, source_dir), "stage_station_status")
 
 
 def station_status_changes_table(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
@@ -344,9 +354,8 @@ def status_feed_explode(feeds: DataFrame) -> DataFrame:
     A file landed twice gives its rows twice; ``publish_time`` is the file's
     landing time.
     """
-    rows = feed_station_elements(feeds)
-    typed = typed_status_fields(F.col("station"))[:-1]
-    return rows.select("file_path", "feed_last_updated", F.col("modified_at").alias("publish_time"), *typed)
+    parsed, typed = with_typed_status(feed_station_elements(feeds), "station")
+    return parsed.select("file_path", "feed_last_updated", F.col("modified_at").alias("publish_time"), *typed[:-1])
 
 
 def status_feed_explode_report(spark: SparkSession, source_dir: str) -> DataFrame:

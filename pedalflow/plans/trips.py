@@ -36,7 +36,7 @@ from pedalflow.functions import (
 )
 from pedalflow.operators import first_per_key, number_rows
 from pedalflow.session import ensure_utc, table_path
-from pedalflow.sinks import read_back, write_partitioned
+from pedalflow.sinks import materialize_view, read_back, write_partitioned
 from pedalflow.sources import read_table
 
 # The 13 trip columns of the public trip CSV files, in their canonical order.
@@ -258,8 +258,7 @@ def stage_trips_view(spark: SparkSession, source_dir: str, ingest_ts=DEFAULT_ING
     """Register and return the ``stage_trips`` view over freshly cleaned trips."""
     ensure_utc(spark)
     staged = stage_trips(clean_trips(landed_trips(spark, source_dir), ingest_ts))
-    staged.createOrReplaceTempView("stage_trips")
-    return spark.table("stage_trips")
+    return materialize_view(staged, "stage_trips")
 
 
 def stage_trips_single_day(spark: SparkSession, source_dir: str, day=DEFAULT_DEV_DAY) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pedalflow.functions import hour_bucket, parse_weather_time
 from pedalflow.operators import first_per_key
 from pedalflow.session import ensure_utc, table_path
-from pedalflow.sinks import read_back, write_snapshot
+from pedalflow.sinks import materialize_view, read_back, write_snapshot
 from pedalflow.sources import read_table
 
 # Measures requested from the hourly weather archive, in table order.
@@ -99,17 +99,31 @@ def empty_responses(payloads: DataFrame) -> DataFrame:
     return payloads.filter(F.coalesce(F.size(times), F.lit(-1)) <= 0).select("city", "fetched_at", "body")
 
 
-def stage_weather(raw: DataFrame) -> DataFrame:
+def stage_weather(raw: DataFrame, to_zone: str | None = None) -> DataFrame:
     """Parse the hour (NULL when it does not parse; the row stays) and rename
-    the measures.  No time-zone conversion: the text is a UTC label."""
-    return raw.select(
+    the measures.
+
+    By default there is no time-zone conversion: the text is a UTC label.
+    With ``to_zone`` the hour is converted from UTC to that zone's wall
+    clock; when a clock change maps two UTC hours to one local hour, the
+    earlier UTC hour is kept.
+    """
+    utc_hour = hour_bucket(parse_weather_time(F.col("time")))
+    hour = utc_hour if to_zone is None else F.from_utc_timestamp(utc_hour, to_zone)
+    staged = raw.select(
         "city",
         "latitude",
         "longitude",
-        hour_bucket(parse_weather_time(F.col("time"))).alias("weather_hour"),
+        hour.alias("weather_hour"),
         *[F.col(m).alias(n) for m, n in STAGED_NAMES.items()],
         "ingest_ts",
+        utc_hour.alias("__utc_hour"),
     )
+    if to_zone is not None:
+        keyed = staged.filter(F.col("weather_hour").isNotNull())
+        unparsed = staged.filter(F.col("weather_hour").isNull())
+        staged = first_per_key(keyed, ["city", "weather_hour"], [F.col("__utc_hour").asc()]).unionByName(unparsed)
+    return staged.drop("__utc_hour")
 
 
 def weather_duplicate_hours(payloads: DataFrame) -> DataFrame:
@@ -173,8 +187,7 @@ def load_weather_table(spark: SparkSession, source_dir: str, path: str | None =
 def stage_weather_view(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     staged = stage_weather(weather_from_payloads(spark, source_dir))
-    staged.createOrReplaceTempView("stage_weather")
-    return spark.table("stage_weather")
+    return materialize_view(staged, "stage_weather")
 
 
 def weather_duplicate_hours_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,3 +61,9 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     back where the table declares them.
     """
     return spark.read.parquet(path).select(*columns)
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -73,3 +73,21 @@ def test_marts_plan_has_no_python_and_prunes_columns(spark):
 def test_status_change_plan_has_no_python(spark):
     plan = _plan(status.station_status_changes(status.staged_status(spark, sf_dir("sf0.001"))))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_stage_weather_zone_conversion_keeps_earlier_hour(spark):
+    from pedalflow.plans.weather import RAW_WEATHER_SCHEMA, stage_weather
+
+    ingest = dt.datetime(2026, 6, 1)
+    rows = [
+        ("nyc", 40.7, -74.0, "2025-11-02T05:00", 1.0, 50.0, 0.0, 5.0, 0.0, ingest),
+        ("nyc", 40.7, -74.0, "2025-11-02T06:00", 2.0, 50.0, 0.0, 5.0, 0.0, ingest),
+        ("nyc", 40.7, -74.0, "2025-11-02T07:00", 3.0, 50.0, 0.0, 5.0, 0.0, ingest),
+        ("nyc", 40.7, -74.0, "junk", 4.0, 50.0, 0.0, 5.0, 0.0, ingest),
+    ]
+    raw = spark.createDataFrame(rows, RAW_WEATHER_SCHEMA)
+    plain = {r.temp_c: r.weather_hour for r in stage_weather(raw).collect()}
+    assert plain[1.0] == dt.datetime(2025, 11, 2, 5) and plain[4.0] is None
+    local = sorted((r.weather_hour, r.temp_c) for r in stage_weather(raw, "America/New_York").collect() if r.weather_hour)
+    assert local == [(dt.datetime(2025, 11, 2, 1), 1.0), (dt.datetime(2025, 11, 2, 2), 3.0)]
+    assert stage_weather(raw, "America/New_York").filter(F.col("weather_hour").isNull()).count() == 1
