@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trip times are wall-clock text with an optional fraction of up to 6 digits.
-TRIP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# Trip times are wall-clock text 'yyyy-MM-dd HH:mm:ss' with an optional
+# fraction of up to 6 digits.
+TRIP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 # Weather hours are ISO text such as 2025-05-01T08:00; unpadded fields parse too.
 WEATHER_TIME_FORMAT = "yyyy-M-d'T'H:m"
 
@@ -17,7 +18,11 @@ def blank_to_null(c: Column) -> Column:
 
 
 def parse_trip_time(c: Column) -> Column:
-    return F.try_to_timestamp(c, F.lit(TRIP_TIME_FORMAT))
+    """Trip time text to a timestamp, NULL unless it has exactly the trip
+    layout and names a real date and time.  The layout is checked with a
+    pattern and the value read by Spark's built-in timestamp cast, which is
+    faster than a formatter-based parse and gives the same results."""
+    return F.when(c.rlike(TRIP_TIME_PATTERN), c.try_cast("timestamp"))
 
 
 def parse_weather_time(c: Column) -> Column:

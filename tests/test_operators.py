@@ -91,3 +91,31 @@ def test_stage_weather_zone_conversion_keeps_earlier_hour(spark):
     local = sorted((r.weather_hour, r.temp_c) for r in stage_weather(raw, "America/New_York").collect() if r.weather_hour)
     assert local == [(dt.datetime(2025, 11, 2, 1), 1.0), (dt.datetime(2025, 11, 2, 2), 3.0)]
     assert stage_weather(raw, "America/New_York").filter(F.col("weather_hour").isNull()).count() == 1
+
+
+def test_rejected_trips_with_many_copies_of_one_ride(spark):
+    from tests.test_refresh import LANDED_SCHEMA, _trip
+
+    hot = [_trip("HOT", "2025-05-01 08:00:00", "2025-05-01 08:10:00")] * 50
+    rows = hot + [
+        _trip("HOT", "2025-05-01 07:59:00", "2025-05-01 08:10:00"),  # earlier start: the chosen copy
+        _trip("OLD", "2024-05-31 10:00:00", "2024-05-31 10:20:00"),  # chosen but out of scope
+        _trip("OLD", "2024-05-31 10:00:00", "2024-05-31 10:30:00"),
+        _trip(None, "2025-05-01 08:00:00", "2025-05-01 08:10:00"),
+        _trip("SHORT", "2025-05-01 08:00:00", "2025-05-01 08:00:30"),
+        _trip("BAD", "N/A", "2025-05-01 08:00:30"),
+    ]
+    landed = spark.createDataFrame(rows, LANDED_SCHEMA)
+    rejected = trips.rejected_trips(landed).groupBy("ride_id", "reason").count().collect()
+    got = {(r.ride_id, r.reason): r["count"] for r in rejected}
+    assert got == {
+        ("HOT", "duplicate"): 50,
+        ("OLD", "out_of_scope"): 1,
+        ("OLD", "duplicate"): 1,
+        (None, "missing_field"): 1,
+        ("SHORT", "duration"): 1,
+        ("BAD", "missing_field"): 1,
+    }
+    clean = trips.clean_trips(landed).collect()
+    assert [(r.ride_id, r.started_at) for r in clean] == [("HOT", dt.datetime(2025, 5, 1, 7, 59))]
+    assert len(clean) + sum(got.values()) == len(rows)
