@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
+# Label-spreading steps planned together between two convergence checks.
+CC_STEPS_PER_JOB = 4
 # PageRank iterations planned together between two convergence checks.
 STEPS_PER_JOB = 10
 
@@ -20,19 +21,36 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` and is treated as
-    undirected.  Labels spread along edges (each node takes the smallest
-    label among itself and its neighbours) until no label changes.
+    undirected.  Each step gives every node the smallest label among itself
+    and its neighbours (one join and one aggregation over the adjacency with
+    self-loops added); labels only decrease, so a step that changes nothing
+    has reached the answer.  Several steps are planned per Spark job and the
+    labels are checkpointed between jobs.
     """
+    ids = nodes.select("id").distinct()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for i in range(max_iterations):
-        offered = adjacency.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = new
+    adjacency = (
+        both.filter(F.col("src") != F.col("dst"))
+        .unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
+
+    def step(labels: DataFrame) -> DataFrame:
+        offered = adjacency.join(labels.withColumnRenamed("id", "src"), "src")
+        return offered.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label"))
+
+    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
+    done = 0
+    while done < max_iterations:
+        current = labels
+        for _ in range(CC_STEPS_PER_JOB - 1):
+            current = step(current)
+        before_last = current.checkpoint()
+        last = step(before_last).checkpoint()
+        done += CC_STEPS_PER_JOB
+        changed = last.join(before_last.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
+        labels = last
         if changed == 0:
             break
     return labels
