@@ -65,6 +65,8 @@ def rank_within(df: DataFrame, group: list[str], value: str) -> DataFrame:
 
 
 def station_daily_demand(hourly: DataFrame) -> DataFrame:
+    """Daily departures, arrivals, net flow and active hours per city and
+    trip station, summed from the hourly table."""
     return hourly.groupBy("city", "station_id", "activity_date").agg(
         F.sum("departures").alias("departures"),
         F.sum("arrivals").alias("arrivals"),
@@ -74,6 +76,7 @@ def station_daily_demand(hourly: DataFrame) -> DataFrame:
 
 
 def station_daily_rank(daily: DataFrame) -> DataFrame:
+    """Rank stations by daily departures within each city and day."""
     ranked = rank_within(daily.select("city", "station_id", "activity_date", "departures"), ["city", "activity_date"], "departures")
     return ranked.select("city", "station_id", "activity_date", "departures", "dense_rank", "percent_rank")
 
@@ -113,6 +116,8 @@ def station_rebalancing_need(hourly: DataFrame) -> DataFrame:
 
 
 def top_start_stations_monthly(trips: DataFrame, k: int = TOP_STATIONS) -> DataFrame:
+    """The ``k`` stations with the most departures per city and month (ties
+    by station id); ranked over station counts, not trips."""
     counts = trips.groupBy("city", month_start(F.col("start_date")).alias("month"), F.col("start_station_id").alias("station_id")).agg(
         F.count("*").alias("departures")
     )
@@ -122,6 +127,8 @@ def top_start_stations_monthly(trips: DataFrame, k: int = TOP_STATIONS) -> DataF
 
 
 def od_pairs_monthly(trips: DataFrame) -> DataFrame:
+    """Trip counts, member trips and duration summary per city, month and
+    ordered station pair."""
     return trips.groupBy(
         "city", month_start(F.col("start_date")).alias("month"), "start_station_id", "end_station_id"
     ).agg(
@@ -134,6 +141,8 @@ def od_pairs_monthly(trips: DataFrame) -> DataFrame:
 
 
 def top_routes(trips: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
+    """The ``k`` most travelled routes per city over the whole scope, round
+    trips excluded; direction matters."""
     counts = (
         trips.filter(F.col("start_station_id") != F.col("end_station_id"))
         .groupBy("city", "start_station_id", "end_station_id")
@@ -175,12 +184,16 @@ def hour_of_day_profile(staged: DataFrame, scope=(SCOPE_START, SCOPE_END)) -> Da
 
 
 def rider_mix_monthly(trips: DataFrame) -> DataFrame:
+    """Trips and mean duration per city, month, bike type and rider type
+    (text as landed: case variants are their own groups)."""
     return trips.groupBy("city", month_start(F.col("start_date")).alias("month"), "rideable_type", "member_casual").agg(
         F.count("*").alias("trips"), F.avg("trip_duration_sec").alias("avg_duration_sec")
     )
 
 
 def weather_demand_bands(demand: DataFrame) -> DataFrame:
+    """Departures per station-hour by rain band and 5-degree temperature band
+    per city, over hours with trip activity."""
     rain = (
         F.when(F.col("precip_mm").isNull(), F.lit("unknown"))
         .when(F.col("precip_mm") == 0, F.lit("none"))
@@ -196,6 +209,8 @@ def weather_demand_bands(demand: DataFrame) -> DataFrame:
 
 
 def daily_system_summary(staged: DataFrame) -> DataFrame:
+    """Daily trips, member and casual trips, mean minutes and active start
+    stations per city."""
     return staged.groupBy("city", "start_date").agg(
         F.count("*").alias("trips"),
         F.count_if(F.col("is_member")).alias("member_trips"),
@@ -207,6 +222,8 @@ def daily_system_summary(staged: DataFrame) -> DataFrame:
 
 
 def round_trip_share(trips: DataFrame) -> DataFrame:
+    """Share of trips returning to their start station per city, month and
+    rider type."""
     same = F.col("start_station_id") == F.col("end_station_id")
     agg = trips.groupBy("city", month_start(F.col("start_date")).alias("month"), "member_casual").agg(
         F.count("*").alias("trips"), F.count_if(same).alias("round_trips")
@@ -228,6 +245,8 @@ def cross_city_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def trip_distance_stats(trips: DataFrame) -> DataFrame:
+    """Great-circle distance and speed per city and rider type, for trips
+    with usable end coordinates (a 0 end coordinate is a bad fix)."""
     rows = trips.filter(
         F.col("end_lat").isNotNull() & F.col("end_lng").isNotNull() & (F.col("end_lat") != 0) & (F.col("end_lng") != 0)
     ).withColumn("km", haversine_km(F.col("start_lat"), F.col("start_lng"), F.col("end_lat"), F.col("end_lng")))
