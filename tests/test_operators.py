@@ -16,7 +16,7 @@ def _ts(day, minute):
 
 
 def test_sequence_changes_equals_single_window(spark):
-    # One busy key spread over three days, with NULLs, repeats and A, B, A.
+    # Made-up snapshots: one busy key over three days, with NULLs, repeats and A, B, A.
     rows = [
         ("hub", _ts(1, 0), None, None),
         ("hub", _ts(1, 5), None, None),

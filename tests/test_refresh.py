@@ -42,6 +42,7 @@ def test_quality_checks_on_seeded_violations(spark):
     assert check_accepted_values(df, "city").count() == 1
 
 
+# Trip rows below are made up for the tests.
 def _trip(ride, start, end, station_a="A", station_b="B", member="member"):
     return (ride, "classic_bike", start, end, "Alpha", station_a, "Beta", station_b, "40.7", "-74.0", "40.71", "-74.01", member,
             "/data/landing/trips/nyc/202605-bikeshare-tripdata_1.csv")
