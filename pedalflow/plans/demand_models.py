@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pedalflow.plans.hourly import mart_demand_weather, mart_station_hourly, trip_stations, trips_hourly
 from pedalflow.plans.trips import DEFAULT_INGEST_TS, clean_trips, landed_trips, stage_trips
 from pedalflow.plans.weather import stage_weather, weather_from_payloads
-from pedalflow.session import ensure_checkpoint_dir, ensure_utc
+from pedalflow.session import ensure_checkpoint_dir, ensure_utc, shared
 
 WEATHER_FEATURES = ["temp_c", "precip_mm", "wind_kmh", "humidity_pct"]
 HOUR_FEATURES = [f"hour_{h}" for h in range(1, 24)]
@@ -152,7 +152,7 @@ def station_demand_clusters(hourly: DataFrame, k: int = CLUSTERS, seed: int = CL
 
 def _demand(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     ensure_utc(spark)
-    staged = stage_trips(clean_trips(landed_trips(spark, source_dir), DEFAULT_INGEST_TS))
+    staged = shared(stage_trips(clean_trips(landed_trips(spark, source_dir), DEFAULT_INGEST_TS)))
     weather = stage_weather(weather_from_payloads(spark, source_dir))
     return mart_demand_weather(mart_station_hourly(trips_hourly(staged), trip_stations(staged)), weather), weather
 

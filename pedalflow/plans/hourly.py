@@ -25,7 +25,7 @@ from pedalflow.functions import (
 from pedalflow.operators import first_per_key, sequence_changes
 from pedalflow.plans.trips import DEFAULT_INGEST_TS, clean_trips, landed_trips, stage_trips
 from pedalflow.plans.weather import stage_weather, weather_from_payloads
-from pedalflow.session import ensure_utc, table_path
+from pedalflow.session import ensure_utc, shared, table_path
 from pedalflow.sinks import read_back, write_partitioned, write_table
 
 HOURLY_COLUMNS = [
@@ -238,6 +238,11 @@ def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_trips(clean_trips(landed_trips(spark, source_dir), DEFAULT_INGEST_TS))
 
 
+def _shared_staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged trips computed once for the hourly and station branches."""
+    return shared(_staged(spark, source_dir))
+
+
 def write_hourly(spark: SparkSession, df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     write_partitioned(df, path, "activity_date", ["city", "station_id"])
     return read_back(spark, path, columns)
@@ -260,7 +265,7 @@ def trip_stations_table(spark: SparkSession, source_dir: str, path: str | None =
 
 def mart_station_hourly_table(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     ensure_utc(spark)
-    staged = _staged(spark, source_dir)
+    staged = _shared_staged(spark, source_dir)
     mart = mart_station_hourly(trips_hourly(staged), trip_stations(staged))
     path = path or table_path(spark, source_dir, "mart_station_hourly")
     return write_hourly(spark, mart, path, STATION_HOURLY_COLUMNS)
@@ -269,7 +274,7 @@ def mart_station_hourly_table(spark: SparkSession, source_dir: str, path: str |
 def build_demand_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship plan, from landed trips and weather payloads, unwritten."""
     ensure_utc(spark)
-    staged = _staged(spark, source_dir)
+    staged = _shared_staged(spark, source_dir)
     station_hourly = mart_station_hourly(trips_hourly(staged), trip_stations(staged))
     weather = stage_weather(weather_from_payloads(spark, source_dir))
     return mart_demand_weather(station_hourly, weather)

@@ -44,7 +44,7 @@ from pedalflow.plans.stations import (
 from pedalflow.plans.status import CHANGE_COLUMNS, stage_station_status, station_status_changes
 from pedalflow.plans.trips import DEFAULT_INGEST_TS, TRIP_COLUMNS, clean_trips, stage_trips
 from pedalflow.plans.weather import RAW_WEATHER_COLUMNS, RAW_WEATHER_SCHEMA, load_weather, stage_weather
-from pedalflow.session import dataset_root, ensure_utc, path_exists
+from pedalflow.session import dataset_root, ensure_utc, path_exists, shared
 from pedalflow.sinks import overwrite_partitions, read_back, write_partitioned, write_snapshot, write_table
 from pedalflow.sources import read_table
 
@@ -166,7 +166,7 @@ def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve declared tests on full builds of the staged tables and marts."""
     ensure_utc(spark)
-    staged_trips = stage_trips(clean_trips(read_table(spark, source_dir, "landed_trips"), DEFAULT_INGEST_TS))
+    staged_trips = shared(stage_trips(clean_trips(read_table(spark, source_dir, "landed_trips"), DEFAULT_INGEST_TS)))
     staged_weather = stage_weather(load_weather(read_table(spark, source_dir, "weather_payloads")))
     station_hourly = mart_station_hourly(trips_hourly(staged_trips), trip_stations(staged_trips))
     return run_declared_tests(

@@ -27,7 +27,7 @@ from pedalflow.plans.trips import (
     stage_trips,
 )
 from pedalflow.plans.weather import stage_weather, weather_from_payloads
-from pedalflow.session import ensure_utc
+from pedalflow.session import ensure_utc, shared
 
 TOP_STATIONS = 10
 TOP_ROUTES = 20
@@ -435,7 +435,7 @@ def rider_mix_monthly_report(spark, source_dir):
 
 
 def _demand(spark, source_dir):
-    staged = _staged(spark, source_dir)
+    staged = shared(_staged(spark, source_dir))
     station_hourly = mart_station_hourly(trips_hourly(staged), trip_stations(staged))
     return mart_demand_weather(station_hourly, stage_weather(weather_from_payloads(spark, source_dir)))
 
@@ -469,7 +469,7 @@ def round_trip_share_report(spark, source_dir):
 
 
 def cross_city_trips_report(spark, source_dir):
-    clean = _clean(spark, source_dir)
+    clean = shared(_clean(spark, source_dir))
     return cross_city_trips(clean, trip_stations(stage_trips(clean)))
 
 
@@ -491,7 +491,7 @@ def ride_id_conflicts_report(spark, source_dir):
 
 
 def demand_anomalies_report(spark, source_dir):
-    staged = _staged(spark, source_dir)
+    staged = shared(_staged(spark, source_dir))
     return demand_anomalies(mart_station_hourly(trips_hourly(staged), trip_stations(staged)))
 
 

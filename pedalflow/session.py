@@ -74,3 +74,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def shared(df):
+    """Compute ``df`` once for several consumers in one plan.
+
+    Writes it to the session's checkpoint folder (reliable storage) and
+    returns a frame reading it back, so branches that both need, say, the
+    de-duplicated trips do not each repeat the de-duplication shuffle, and a
+    lost executor does not replay it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
