@@ -124,11 +124,17 @@ class TripStreamSink:
         self.hourly_log = hourly_log
         self.scope = scope
 
-    def _earlier(self, spark: SparkSession, path: str, keys, columns, batch_id: int) -> DataFrame | None:
+    def _earlier(self, spark: SparkSession, path: str, keys, columns, batch_id: int, touched: DataFrame):
+        """Current rows of the keys in ``touched`` as of the earlier batches.
+
+        The log is first cut to those keys (a semi-join, broadcast when the
+        batch's keys are few), so a batch costs in proportion to what it
+        touches rather than to the whole history.
+        """
         if not path_exists(spark, path):
             return None
         earlier = spark.read.parquet(path).filter(F.col(BATCH_COL) < batch_id)
-        return latest_per_key(earlier, keys, columns)
+        return latest_per_key(earlier.join(touched, list(keys), "left_semi"), keys, columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -139,19 +145,17 @@ class TripStreamSink:
             .withColumn("ingest_ts", F.current_timestamp())
             .select(*LOG_COLUMNS)
         )
-        old = self._earlier(spark, self.trips_log, ["ride_id"], LOG_COLUMNS, batch_id)
+        old = self._earlier(spark, self.trips_log, ["ride_id"], LOG_COLUMNS, batch_id, new.select("ride_id"))
         deltas = _events(new, 1)
         if old is not None:
-            replaced = old.join(new.select("ride_id"), "ride_id", "left_semi")
-            deltas = deltas.unionByName(_events(replaced, -1))
+            deltas = deltas.unionByName(_events(old, -1))
         change = deltas.groupBy("city", "station_id", "activity_hour").agg(
             *[F.sum(c).alias(c) for c in COUNT_COLUMNS]
         )
-        prev_hourly = self._earlier(spark, self.hourly_log, ["city", "station_id", "activity_hour"], HOURLY_STREAM_COLUMNS, batch_id)
+        keys = ["city", "station_id", "activity_hour"]
+        prev_hourly = self._earlier(spark, self.hourly_log, keys, HOURLY_STREAM_COLUMNS, batch_id, change.select(*keys))
         if prev_hourly is not None:
-            keys = ["city", "station_id", "activity_hour"]
-            touched = prev_hourly.join(change.select(*keys), keys, "left_semi")
-            both = touched.unionByName(change)
+            both = prev_hourly.unionByName(change)
             change = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
         for df, path in ((new, self.trips_log), (change, self.hourly_log)):
             (
