@@ -1,6 +1,6 @@
 """Reusable DataFrame operators: top-1 per key, change detection, runs, intervals."""
 
 from pedalflow.operators.ordering import first_per_key, global_row_number, number_rows
-from pedalflow.operators.changes import changed_rows, sequence_changes
+from pedalflow.operators.changes import changed_rows, next_in_sequence, sequence_changes
 
-__all__ = ["changed_rows", "first_per_key", "global_row_number", "number_rows", "sequence_changes"]
+__all__ = ["changed_rows", "first_per_key", "global_row_number", "next_in_sequence", "number_rows", "sequence_changes"]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import json_scalar_texts, safe_long, tolerant_flag, with_json_scalars
-from pedalflow.operators import first_per_key, sequence_changes
+from pedalflow.operators import first_per_key, next_in_sequence, sequence_changes
 from pedalflow.plans.stations import feed_station_coverage, info_feeds, load_station_info, stage_station_info
 from pedalflow.session import ensure_utc, table_path
 from pedalflow.sinks import materialize_view, read_back, write_table
@@ -206,24 +206,21 @@ def station_outage_intervals(changes: DataFrame) -> DataFrame:
 
     An outage starts at a change row with the flag 0 whose previous row did
     not have 0, and ends at the next row whose flag is not 0 (NULL counts as
-    not 0); it is open (NULL end) when no such row follows.  The next such
-    row is found with a running ``last`` over the reversed order, which Spark
-    evaluates in one pass per station.
+    not 0); it is open (NULL end) when no such row follows.  Both searches
+    run per (station, day) and stitch days through per-day summaries, so a
+    station with a very long change log is spread over many tasks.
     """
-    order = snapshot_order()
-    reverse = [F.col("publish_time").desc()] + [F.col(c).desc_nulls_last() for c in TRACKED]
-    w = Window.partitionBy("station_id").orderBy(*order)
-    wr = Window.partitionBy("station_id").orderBy(*reverse).rowsBetween(Window.unboundedPreceding, -1)
+    day = F.to_date("publish_time")
     kinds = []
     for kind, flag in (("renting", "is_renting"), ("returning", "is_returning")):
         down = F.coalesce(F.col(flag) == 0, F.lit(False))
-        prev_down = F.coalesce(F.lag(F.col(flag)).over(w) == 0, F.lit(False))
-        next_up = F.last(F.when(~down, F.col("publish_time")), ignorenulls=True).over(wr)
-        marked = changes.select(
-            "station_id", "publish_time", (down & ~prev_down).alias("starts"), next_up.alias("ended")
-        ).filter("starts")
+        rows = changes.withColumn("__down", down)
+        rows = next_in_sequence(
+            rows, "station_id", day, snapshot_order_key(), F.when(~F.col("__down"), F.col("publish_time")), "ended"
+        )
+        starts = sequence_changes(rows, "station_id", day, snapshot_order(), ["__down"]).filter("__down")
         kinds.append(
-            marked.select(
+            starts.select(
                 "station_id",
                 F.lit(kind).alias("kind"),
                 F.col("publish_time").alias("started"),
@@ -246,11 +243,13 @@ def station_empty_full_minutes(changes: DataFrame, staged: DataFrame) -> DataFra
         .groupBy("station_id")
         .agg(F.max("publish_time").alias("last_seen"))
     )
-    w = Window.partitionBy("station_id").orderBy(*snapshot_order())
-    spans = changes.select(
+    rows = next_in_sequence(
+        changes, "station_id", F.to_date("publish_time"), snapshot_order_key(), F.col("publish_time"), "next_change"
+    )
+    spans = rows.select(
         "station_id",
         F.col("publish_time").alias("s"),
-        F.lead("publish_time").over(w).alias("next_change"),
+        "next_change",
         "num_bikes_available",
         "num_docks_available",
     ).join(latest, "station_id", "left")

@@ -119,3 +119,24 @@ def test_rejected_trips_with_many_copies_of_one_ride(spark):
     clean = trips.clean_trips(landed).collect()
     assert [(r.ride_id, r.started_at) for r in clean] == [("HOT", dt.datetime(2025, 5, 1, 7, 59))]
     assert len(clean) + sum(got.values()) == len(rows)
+
+
+def test_next_in_sequence_crosses_days(spark):
+    from pedalflow.operators import next_in_sequence
+
+    # Made-up rows: the next "up" row of a key may lie several days later.
+    rows = [
+        ("k", _ts(1, 0), 0), ("k", _ts(1, 10), 0), ("k", _ts(1, 70), None),
+        ("k", _ts(3, 5), 0), ("k", _ts(4, 0), 1), ("j", _ts(2, 0), 0),
+    ]
+    df = spark.createDataFrame(rows, "k string, t timestamp, f long")
+    value = F.when(~F.coalesce(F.col("f") == 0, F.lit(False)), F.col("t"))
+    got = {(r.k, r.t): r.nxt for r in next_in_sequence(df, "k", F.to_date("t"), F.struct("t", "f"), value, "nxt").collect()}
+    assert got == {
+        ("k", _ts(1, 0)): _ts(1, 70),
+        ("k", _ts(1, 10)): _ts(1, 70),
+        ("k", _ts(1, 70)): _ts(4, 0),
+        ("k", _ts(3, 5)): _ts(4, 0),
+        ("k", _ts(4, 0)): None,
+        ("j", _ts(2, 0)): None,
+    }
