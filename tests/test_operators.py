@@ -63,11 +63,14 @@ def test_day_filter_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(start_date" in text and "2025-05-01" in text
 
 
-def test_marts_plan_has_no_python_and_prunes_columns(spark):
+def test_marts_plan_has_no_python(spark):
     plan = _plan(hourly.build_demand_weather(spark, sf_dir("sf0.001")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # The landed trips scan reads only the columns the marts use.
-    assert "ReadSchema: struct<ride_id:string" in plan
+
+
+def test_scan_reads_only_used_columns(spark):
+    plan = _plan(status.stale_station_reports(status.staged_status(spark, sf_dir("sf0.001"))))
+    assert "ReadSchema: struct<data:string,publish_time:timestamp>" in plan
 
 
 def test_status_change_plan_has_no_python(spark):
