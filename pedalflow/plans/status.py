@@ -231,12 +231,15 @@ def station_outage_intervals(changes: DataFrame) -> DataFrame:
     return kinds[0].unionByName(kinds[1])
 
 
-def station_empty_full_minutes(changes: DataFrame, staged: DataFrame) -> DataFrame:
-    """Minutes per station and day with no bikes or no docks, from the change log.
+def daily_segments(changes: DataFrame, staged: DataFrame) -> DataFrame:
+    """Pieces of time per station and UTC day during which one change row
+    holds: station_id, day, m (minutes), num_bikes_available,
+    num_docks_available.
 
     A change row holds until the station's next change; the last one holds
-    until the station's latest snapshot.  Intervals are cut at UTC midnight
-    with ``sequence`` over the days they touch.
+    until the station's latest snapshot (zero length if that is itself).
+    Intervals are cut at UTC midnight with ``sequence`` over the days they
+    touch.
     """
     latest = (
         staged.filter(F.col("station_id").isNotNull())
@@ -261,9 +264,13 @@ def station_empty_full_minutes(changes: DataFrame, staged: DataFrame) -> DataFra
     hi = F.least(F.col("e"), day_end)
     minutes = (F.unix_micros(hi) - F.unix_micros(lo)) / 60_000_000
     touched = days.filter((hi > lo) | ((F.col("s") == F.col("e")) & (F.col("day") == F.to_date("s"))))
-    seg = touched.select(
-        "station_id", "day", minutes.alias("m"), "num_bikes_available", "num_docks_available"
-    )
+    return touched.select("station_id", "day", minutes.alias("m"), "num_bikes_available", "num_docks_available")
+
+
+def station_empty_full_minutes(changes: DataFrame, staged: DataFrame) -> DataFrame:
+    """Minutes per station and day observed, with no bikes, and with no docks.
+    NULL counts are neither empty nor full."""
+    seg = daily_segments(changes, staged)
     return seg.groupBy("station_id", "day").agg(
         F.sum("m").alias("observed_min"),
         F.sum(F.when(F.col("num_bikes_available") == 0, F.col("m")).otherwise(F.lit(0.0))).alias("empty_min"),
@@ -271,6 +278,32 @@ def station_empty_full_minutes(changes: DataFrame, staged: DataFrame) -> DataFra
     )
 
 
+def station_daily_availability(changes: DataFrame, staged: DataFrame) -> DataFrame:
+    """Time-weighted mean bikes and docks available per station and day.
+
+    Each count is weighted by the minutes its change row holds within the
+    day; minutes with a NULL count are left out of that mean (NULL when the
+    day has none).
+    """
+    seg = daily_segments(changes, staged)
+    bikes_min = F.when(F.col("num_bikes_available").isNotNull(), F.col("m"))
+    docks_min = F.when(F.col("num_docks_available").isNotNull(), F.col("m"))
+    agg = seg.groupBy("station_id", "day").agg(
+        F.sum("m").alias("observed_min"),
+        F.sum(F.col("m") * F.col("num_bikes_available")).alias("__bm"),
+        F.sum(bikes_min).alias("__b"),
+        F.sum(F.col("m") * F.col("num_docks_available")).alias("__dm"),
+        F.sum(docks_min).alias("__d"),
+    )
+    return agg.select(
+        "station_id",
+        "day",
+        "observed_min",
+        F.when(F.col("__b") > 0, F.col("__bm") / F.col("__b")).alias("avg_bikes"),
+        F.when(F.col("__d") > 0, F.col("__dm") / F.col("__d")).alias("avg_docks"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs over an input folder
 # --------------------------------------------------------------------------
@@ -360,3 +393,8 @@ def status_feed_explode(feeds: DataFrame) -> DataFrame:
 def status_feed_explode_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return status_feed_explode(read_table(spark, source_dir, "status_feeds"))
+
+
+def station_daily_availability_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = staged_status(spark, source_dir)
+    return station_daily_availability(station_status_changes(staged), staged)

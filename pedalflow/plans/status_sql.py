@@ -218,9 +218,8 @@ FROM outages
 """
 )
 
-STATION_EMPTY_FULL_MINUTES_SQL = (
-    "WITH "
-    + STAGE_STATUS_CTE
+DAILY_SEGMENTS_CTE = (
+    STAGE_STATUS_CTE
     + f""",
 latest AS (SELECT station_id, max(publish_time) AS last_seen FROM status_rows GROUP BY station_id),
 spans AS (
@@ -234,16 +233,34 @@ days AS (
 ),
 seg AS (
   SELECT station_id, day, num_bikes_available, num_docks_available,
-         greatest(s, day::TIMESTAMP) AS lo, least(e, day::TIMESTAMP + INTERVAL 1 DAY) AS hi, s, e
+         (epoch_us(least(e, day::TIMESTAMP + INTERVAL 1 DAY)) - epoch_us(greatest(s, day::TIMESTAMP))) / 60000000.0 AS m
   FROM days
+  WHERE least(e, day::TIMESTAMP + INTERVAL 1 DAY) > greatest(s, day::TIMESTAMP) OR (s = e AND day = CAST(s AS DATE))
+)
+"""
+)
+
+STATION_EMPTY_FULL_MINUTES_SQL = (
+    "WITH "
+    + DAILY_SEGMENTS_CTE
+    + """
+SELECT station_id, day, sum(m) AS observed_min,
+       sum(CASE WHEN num_bikes_available = 0 THEN m ELSE 0.0 END) AS empty_min,
+       sum(CASE WHEN num_docks_available = 0 THEN m ELSE 0.0 END) AS full_min
+FROM seg GROUP BY station_id, day
+"""
 )
-SELECT station_id, day,
-       sum((epoch_us(hi) - epoch_us(lo)) / 60000000.0) AS observed_min,
-       sum(CASE WHEN num_bikes_available = 0 THEN (epoch_us(hi) - epoch_us(lo)) / 60000000.0 ELSE 0.0 END) AS empty_min,
-       sum(CASE WHEN num_docks_available = 0 THEN (epoch_us(hi) - epoch_us(lo)) / 60000000.0 ELSE 0.0 END) AS full_min
-FROM seg
-WHERE hi > lo OR (s = e AND day = CAST(s AS DATE))
-GROUP BY station_id, day
+
+STATION_DAILY_AVAILABILITY_SQL = (
+    "WITH "
+    + DAILY_SEGMENTS_CTE
+    + """
+SELECT station_id, day, sum(m) AS observed_min,
+       CASE WHEN sum(m) FILTER (WHERE num_bikes_available IS NOT NULL) > 0
+            THEN sum(m * num_bikes_available) / sum(m) FILTER (WHERE num_bikes_available IS NOT NULL) END AS avg_bikes,
+       CASE WHEN sum(m) FILTER (WHERE num_docks_available IS NOT NULL) > 0
+            THEN sum(m * num_docks_available) / sum(m) FILTER (WHERE num_docks_available IS NOT NULL) END AS avg_docks
+FROM seg GROUP BY station_id, day
 """
 )
 

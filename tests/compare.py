@@ -58,8 +58,15 @@ def _norm(v, digits: int):
 
 
 def _rows(records, digits):
-    out = [tuple(_norm(v, digits) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    """Rows with values normalised (floats exact), ordered by a key in which
+    floats are rounded to ``digits`` significant digits."""
+    full = [tuple(_norm(v, 17) for v in r) for r in records]
+
+    def key(r):
+        rounded = [_norm(x, digits) if isinstance(x, float) else x for x in r]
+        return tuple((x is None, str(type(x)), x if x is not None else 0) for x in rounded)
+
+    return sorted(full, key=key)
 
 
 def spark_rows(df, digits=12):
@@ -71,10 +78,21 @@ def duck_rows(con, sql, digits=12):
     return _rows(cur.fetchall(), digits), [d[0] for d in cur.description]
 
 
-def assert_same(df, con, sql, digits=12, ordered=False):
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def assert_same(df, con, sql, digits=12, rel=1e-9):
+    """Rows as multisets; floats are sorted on ``digits`` significant digits
+    and compared with relative tolerance ``rel`` (sums may run in another
+    order in each engine)."""
     got = spark_rows(df, digits)
     want, cols = duck_rows(con, sql, digits)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i} differs:\n spark  {a}\n duckdb {b}"
+        assert len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)), (
+            f"row {i} differs:\n spark  {a}\n duckdb {b}"
+        )
