@@ -128,3 +128,28 @@ def test_components_report_covers_all_stations(spark, folder):
     stations = {r.id for r in network.station_nodes(clean).collect()}
     got = network.station_connected_components_report(spark, sf_dir(folder)).collect()
     assert {r.station_id for r in got} == stations
+
+
+def test_forecast_baseline_equals_brute_force(spark):
+    import datetime as dt
+
+    demand, weather = demand_models._demand(spark, sf_dir("sf0.01"))
+    rows = demand.select("city", "station_id", "activity_date", "hour_of_day", "departures").collect()
+    last = max(r.activity_date for r in rows)
+    target = last + dt.timedelta(days=1)
+    lags = {target - dt.timedelta(days=7 * k) for k in range(1, demand_models.FORECAST_WEEKS + 1)}
+    sums, stations = {}, set()
+    for r in rows:
+        if r.activity_date in lags:
+            stations.add((r.city, r.station_id))
+            key = (r.city, r.station_id, r.hour_of_day)
+            sums[key] = sums.get(key, 0) + r.departures
+    got = {
+        (r.city, r.station_id, r.forecast_hour.hour): r.baseline
+        for r in demand_models.demand_forecast(spark, demand, weather).collect()
+    }
+    assert {(c, s) for c, s, _ in got} == stations
+    for (c, s) in stations:
+        for h in range(24):
+            assert got[(c, s, h)] == pytest.approx(sums.get((c, s, h), 0) / demand_models.FORECAST_WEEKS)
+    assert all(r.forecast_hour.date() == target for r in demand_models.demand_forecast(spark, demand, weather).collect()[:5])
