@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import add_columns
-from pedalflow.operators.graph import connected_components
 from pedalflow.session import ensure_checkpoint_dir, ship_with_tasks
 
 SHINGLE_WORDS = 3
@@ -131,6 +130,35 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     return looking.join(filed, (looking["key"] == filed["key"]) & close).select("src", "dst").distinct()
 
 
+def connect(links: DataFrame) -> DataFrame:
+    """The smallest node (``root``) that each ``node`` of ``links`` is connected to.
+
+    Rounds replace links by links to the smallest neighbour, first for larger
+    neighbours and then for smaller ones, until only stars are left.  Their
+    number grows with the logarithm of a chain's length, and links get fewer
+    from round to round.
+    """
+    def to_smallest(links: DataFrame) -> DataFrame:
+        """Each link (``u``, ``v``) with the smallest neighbour of ``u``."""
+        return links.join(links.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+    def turned(links: DataFrame) -> DataFrame:
+        return links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct()
+
+    def state(links: DataFrame):
+        return links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+    links = turned(links.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
+    before, now = None, state(links)
+    while now != before:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        smaller = to_smallest(turned(larger))
+        links = turned(smaller.select(F.col("v").alias("u"), F.col("m").alias("v")).union(smaller.select("u", "m"))).checkpoint()
+        before, now = now, state(links)
+    return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
 def add_fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``fp``, the fingerprint as a signed 64-bit number; 0 for a null or empty text."""
 
@@ -154,10 +182,8 @@ def group_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
     prints = add_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text").drop("text")
     prints = prints.checkpoint()
     groups = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    links = close_pairs(groups).checkpoint()
-    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    roots = connected_components(linked, links).select(F.col("id").alias("fp"), F.col("label").alias("root"))
-    rooted = groups.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    links = close_pairs(groups)
+    rooted = groups.join(connect(links).withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fp", "component_id")
     return prints.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")

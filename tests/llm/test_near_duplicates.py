@@ -68,3 +68,14 @@ def test_spot_signature_links_match_all_pairs(spark):
         if of[i] != of[j] and sets[i] and sets[j] and len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.7
     }
     assert {frozenset((r["a"], r["b"])) for r in links.collect()} == want and want
+
+
+def test_connect_long_chains_and_stars(spark):
+    rng = random.Random(11)
+    order = rng.sample(range(500), 500)
+    chain = list(zip(order[:200], order[1:201]))
+    star = [(order[300], x) for x in order[301:400]]
+    links = spark.createDataFrame(chain + star, "src bigint, dst bigint")
+    roots = {r["node"]: r["root"] for r in simhash.connect(links).collect()}
+    for part in (order[:201], order[300:400]):
+        assert all(roots.get(x, x) == min(part) for x in part)
