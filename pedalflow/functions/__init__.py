@@ -20,6 +20,7 @@ from pedalflow.functions.parsing import (
     to_double,
 )
 from pedalflow.functions.status import (
+    is_json,
     json_scalar_texts,
     safe_long,
     tolerant_flag,
@@ -36,6 +37,7 @@ __all__ = [
     "hour_bucket",
     "hour_of_day",
     "is_weekend",
+    "is_json",
     "json_scalar_texts",
     "int_div",
     "mean_hundredths",

@@ -30,6 +30,16 @@ def tolerant_flag(text: Column) -> Column:
     )
 
 
+def is_json(doc: Column) -> Column:
+    """Whether a text is one valid JSON document, with nothing after it.
+
+    JSON readers stop at the end of the first value, so the text is read as
+    an element of an array that has one more element behind it."""
+    last = "end of document"
+    elements = F.from_json(F.concat(F.lit("["), doc, F.lit(f',"{last}"]')), "array<string>")
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, 1) == last), F.lit(False))
+
+
 def json_scalar_texts(doc: Column, fields: list[str]) -> dict[str, Column]:
     """Text of each top-level scalar field of a JSON object document.
 
@@ -43,29 +53,32 @@ def json_scalar_texts(doc: Column, fields: list[str]) -> dict[str, Column]:
     costlier variant look-up that tells them apart runs for those rows only.
     Use ``with_json_scalars`` to compute the parses once per row.
     """
-    return _scalar_texts(F.from_json(doc, _string_schema(fields)), F.try_parse_json(doc), fields)
+    return _scalar_texts(F.from_json(doc, _string_schema(fields)), F.try_parse_json(doc), is_json(doc), fields)
 
 
 def _string_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def _scalar_texts(texts: Column, variant: Column, fields: list[str]) -> dict[str, Column]:
-    valid = variant.isNotNull()
+def _scalar_texts(texts: Column, variant: Column, valid: Column, fields: list[str]) -> dict[str, Column]:
     out = {}
     for f in fields:
         text = texts[f]
         suspicious = text.startswith("{") | text.startswith("[")
         kind = F.schema_of_variant(F.variant_get(variant, f"$.{f}", "variant"))
         nested = F.when(suspicious, kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(F.lit(False))
-        out[f] = F.when(valid & ~F.coalesce(nested, F.lit(False)), text)
+        out[f] = F.when(valid & ~F.coalesce(nested, F.lit(True)), text)
     return out
 
 
 def with_json_scalars(df: DataFrame, doc: str, fields: list[str], prefix: str = "__json") -> tuple[DataFrame, dict[str, Column]]:
-    """Add the two parses of ``doc`` as columns (so each runs once per row)
+    """Add the parses of ``doc`` as columns (so each runs once per row)
     and return the frame with the text column of each field."""
-    parsed = df.withColumn(f"{prefix}_texts", F.from_json(F.col(doc), _string_schema(fields))).withColumn(
-        f"{prefix}_variant", F.try_parse_json(F.col(doc))
+    parsed = df.withColumns(
+        {
+            f"{prefix}_texts": F.from_json(F.col(doc), _string_schema(fields)),
+            f"{prefix}_variant": F.try_parse_json(F.col(doc)),
+            f"{prefix}_valid": is_json(F.col(doc)),
+        }
     )
-    return parsed, _scalar_texts(F.col(f"{prefix}_texts"), F.col(f"{prefix}_variant"), fields)
+    return parsed, _scalar_texts(*(F.col(f"{prefix}_{c}") for c in ("texts", "variant", "valid")), fields)

@@ -24,7 +24,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     undirected.  Each step gives every node the smallest label among itself
     and its neighbours (one join and one aggregation over the adjacency with
     self-loops added); labels only decrease, so a step that changes nothing
-    has reached the answer.  Several steps are planned per Spark job and the
+    has reached the answer.  Labels that still change after
+    ``max_iterations`` steps are an error.  Several steps are planned per Spark job and the
     labels are checkpointed between jobs.
     """
     ids = nodes.select("id").distinct()
@@ -52,8 +53,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         changed = last.join(before_last.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
         labels = last
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still change after {done} steps; raise max_iterations")
 
 
 def pagerank(
@@ -77,6 +78,8 @@ def pagerank(
     L1 change of the normalised vectors of its last step is measured.
     """
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (
         edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
@@ -114,5 +117,5 @@ def pagerank(
         )
         x = last
         if delta < tolerance:
-            break
-    return normalised(x)
+            return normalised(x)
+    raise RuntimeError(f"ranks still change by {delta} after {done} iterations; raise max_iterations or tolerance")

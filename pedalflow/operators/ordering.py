@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalflow.session import ensure_checkpoint_dir
+
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
     """Add the 1-based position of each row within its key, in ``order``."""
@@ -32,9 +34,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn")
 
     Rows are range-partitioned by the order; each partition numbers its rows
     locally and adds the number of rows in the partitions before it (a
-    running sum over one count per partition).
+    running sum over one count per partition).  The partitioning is
+    checkpointed: planned twice, it could differ between rows and counts.
     """
-    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     counts = ranged.groupBy("__pid").agg(F.count("*").alias("__n"))
     offsets = counts.select(

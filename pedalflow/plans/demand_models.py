@@ -22,6 +22,7 @@ WEATHER_FEATURES = ["temp_c", "precip_mm", "wind_kmh", "humidity_pct"]
 HOUR_FEATURES = [f"hour_{h}" for h in range(1, 24)]
 FEATURES = [*WEATHER_FEATURES, "is_weekend", *HOUR_FEATURES]
 FORECAST_WEEKS = 4
+RECENT_DAYS = 7
 PROFILE_SLOTS = 7 * 24
 CLUSTERS = 6
 CLUSTER_SEED = 7
@@ -66,14 +67,17 @@ def demand_forecast(spark: SparkSession, demand: DataFrame, weather: DataFrame)
     hour on the same weekday in the previous four weeks (hours without trips
     count as 0).  It is adjusted by the fitted weather coefficients times the
     difference between the forecast day's weather at that hour and the mean
-    weather of the baseline hours, and never drops below 0.  The forecast day
-    is the day after the last activity day.
+    weather of the baseline hours, and never drops below 0.  Where the
+    forecast day has no weather yet, the mean of that hour over the last
+    ``RECENT_DAYS`` days with weather stands in.  The forecast day is the day
+    after the last activity day, and every station with past demand gets all
+    24 hours.
     """
     last_day = demand.select(F.max("activity_date")).scalar()
     target = F.date_add(last_day, 1)
     lags = [F.date_sub(target, 7 * k) for k in range(1, FORECAST_WEEKS + 1)]
     history = demand.filter(F.col("activity_date").isin(*lags))
-    stations = history.select("city", "station_id").distinct()
+    stations = demand.select("city", "station_id").distinct()
     hours = stations.select("city", "station_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
     base = history.groupBy("city", "station_id", "hour_of_day").agg(
         (F.sum("departures") / F.lit(FORECAST_WEEKS)).alias("baseline")
@@ -85,8 +89,14 @@ def demand_forecast(spark: SparkSession, demand: DataFrame, weather: DataFrame)
         .groupBy("city", F.hour("weather_hour").alias("hour_of_day"))
         .agg(*[F.avg(c).alias(f"past_{c}") for c in WEATHER_FEATURES])
     )
-    day_weather = weather.filter(F.to_date("weather_hour") == target).select(
-        "city", F.hour("weather_hour").alias("hour_of_day"), *WEATHER_FEATURES
+    known = weather.filter(F.to_date("weather_hour") <= target)
+    newest = known.groupBy("city").agg(F.max(F.to_date("weather_hour")).alias("newest"))
+    days = F.when(F.col("newest") == target, 1).otherwise(RECENT_DAYS)
+    day_weather = (
+        known.join(newest, "city")
+        .filter(F.date_diff("newest", F.to_date("weather_hour")) < days)
+        .groupBy("city", F.hour("weather_hour").alias("hour_of_day"))
+        .agg(*[F.avg(c).alias(c) for c in WEATHER_FEATURES])
     )
     adjust = sum(
         (F.lit(float(coef[c])) * F.coalesce(F.col(c) - F.col(f"past_{c}"), F.lit(0.0)) for c in WEATHER_FEATURES),

@@ -245,7 +245,7 @@ def _shared_staged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_hourly(spark: SparkSession, df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     write_partitioned(df, path, "activity_date", ["city", "station_id"])
-    return read_back(spark, path, columns)
+    return read_back(spark, path, columns, df.schema)
 
 
 def trips_hourly_table(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:

@@ -197,7 +197,7 @@ def load_station_info_table(spark: SparkSession, source_dir: str, path: str | No
     failures = failed_loads(responses)
     failures.write.mode("overwrite").parquet(path + "_failed_loads")
     failed = spark.read.parquet(path + "_failed_loads").select("fetched_at")
-    for row in failed.orderBy("fetched_at").limit(20).collect():
+    for row in failed.orderBy("fetched_at").toLocalIterator():
         log.error("station information response fetched at %s has no data.stations array", row.fetched_at)
     write_snapshot(load_station_info(responses), path, RAW_STATION_INFO_SCHEMA)
     return read_back(spark, path, RAW_STATION_INFO_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.functions import json_scalar_texts, safe_long, tolerant_flag, with_json_scalars
+from pedalflow.functions import is_json, json_scalar_texts, safe_long, tolerant_flag, with_json_scalars
 from pedalflow.operators import first_per_key, next_in_sequence, sequence_changes
 from pedalflow.plans.stations import feed_station_coverage, info_feeds, load_station_info, stage_station_info
 from pedalflow.session import ensure_utc, table_path
@@ -102,7 +102,7 @@ def station_latest_status(staged: DataFrame) -> DataFrame:
 def status_parse_failures(messages: DataFrame) -> DataFrame:
     """Messages that cannot be used: invalid JSON, or no scalar station id."""
     sid = json_scalar_texts(F.col("data"), ["station_id"])["station_id"]
-    reason = F.when(F.try_parse_json("data").isNull(), F.lit("malformed")).when(sid.isNull(), F.lit("no_station_id"))
+    reason = F.when(~is_json(F.col("data")), F.lit("malformed")).when(sid.isNull(), F.lit("no_station_id"))
     return messages.select("message_id", "publish_time", "data", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )

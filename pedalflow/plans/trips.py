@@ -34,7 +34,7 @@ from pedalflow.functions import (
     parse_trip_time,
     to_double,
 )
-from pedalflow.operators import first_per_key
+from pedalflow.operators import first_per_key, number_rows
 from pedalflow.session import ensure_utc, table_path
 from pedalflow.sinks import materialize_view, read_back, write_partitioned
 from pedalflow.sources import read_table
@@ -186,29 +186,21 @@ def rejected_trips(landed: DataFrame, scope=(SCOPE_START, SCOPE_END)) -> DataFra
     copy starts outside the scope).  Clean rows plus rejected rows give back
     the landed rows.
 
-    The chosen copy of each ride comes from the same top-1 per ride as the
-    cleaning (limited before its shuffle); every valid row is then joined to
-    its ride's chosen copy.  That join is an equi-join on ride id with one row
-    per ride on one side, which Spark's adaptive skew handling splits when a
-    ride id has very many copies.  Identical copies give identical output,
-    so which one counts as chosen is settled by a row id.
+    The valid copies of a ride are ranked once, in the order that cleaning
+    chooses by: the first is the chosen one, the others are duplicates.
     """
     typed = parse_landed(landed, keep_raw=True)
     invalid = typed.filter(F.col("missing_field") | F.col("bad_duration")).select(
         "raw",
         F.when(F.col("missing_field"), F.lit("missing_field")).otherwise(F.lit("duration")).alias("reason"),
     )
-    valid = _valid(typed).withColumn("__rid", F.monotonically_increasing_id())
-    chosen = first_per_key(valid, ["ride_id"], survivor_order() + [F.col("__rid").asc()]).select(
-        "ride_id", F.col("__rid").alias("__chosen"), F.to_date("started_at").alias("__start_date")
-    )
-    labelled = valid.select("ride_id", "raw", "__rid").join(chosen, "ride_id").select(
+    ranked = number_rows(_valid(typed), ["ride_id"], survivor_order(), "__copy").select(
         "raw",
-        F.when(F.col("__rid") != F.col("__chosen"), F.lit("duplicate"))
-        .when(~in_scope(F.col("__start_date"), scope), F.lit("out_of_scope"))
+        F.when(F.col("__copy") > 1, F.lit("duplicate"))
+        .when(~in_scope(F.to_date("started_at"), scope), F.lit("out_of_scope"))
         .alias("reason"),
     )
-    return invalid.unionByName(labelled.filter(F.col("reason").isNotNull())).select("raw.*", "reason")
+    return invalid.unionByName(ranked.filter(F.col("reason").isNotNull())).select("raw.*", "reason")
 
 
 def stage_trips(trips: DataFrame, day=None) -> DataFrame:
@@ -246,7 +238,7 @@ def write_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
     """Overwrite the trips table, one folder per start day, rows ordered by
     start station within each day."""
     write_partitioned(trips, path, "start_date", ["start_station_id"])
-    return read_back(spark, path, TRIP_COLUMNS)
+    return read_back(spark, path, TRIP_COLUMNS, trips.schema)
 
 
 def clean_trips_table(spark: SparkSession, source_dir: str, ingest_ts=DEFAULT_INGEST_TS, path: str | None = None) -> DataFrame:

@@ -35,7 +35,9 @@ def dataset_root(spark: SparkSession, source_dir: str) -> str:
     Each input folder gets its own subfolder so that jobs over different inputs
     never share tables or stream checkpoints.
     """
-    src = os.path.abspath(source_dir.rstrip("/"))
+    src = source_dir.rstrip("/")
+    if "://" not in src:
+        src = os.path.abspath(src)
     tag = hashlib.sha1(src.encode()).hexdigest()[:10]
     name = os.path.basename(src) or "input"
     return f"{work_root(spark)}/pedalflow/{name}-{tag}"

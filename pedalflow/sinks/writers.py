@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import types as T
 
 
@@ -54,13 +55,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str, cluster: Sequ
     )
 
 
-def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_back(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read a written table with its columns in the declared order.
 
     Partition columns come back last from a partitioned folder; this puts them
-    back where the table declares them.
+    back where the table declares them.  With ``schema``, a partitioned table
+    without rows, which has no files, can be read as well.
     """
-    return spark.read.parquet(path).select(*columns)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).select(*columns)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

@@ -85,7 +85,7 @@ def fan_out_messages(feeds: DataFrame) -> DataFrame:
         F.lit("ingest_ts"),
         F.parse_json(F.concat(F.lit('"'), iso, F.lit('"'))),
         F.lit("feed_last_updated"),
-        F.variant_get(F.try_parse_json(F.col("body")), "$.last_updated", "variant"),
+        F.col("last_updated_json"),
     )
     return rows.select(
         "file_path",

@@ -140,8 +140,8 @@ def test_forecast_baseline_equals_brute_force(spark):
     lags = {target - dt.timedelta(days=7 * k) for k in range(1, demand_models.FORECAST_WEEKS + 1)}
     sums, stations = {}, set()
     for r in rows:
+        stations.add((r.city, r.station_id))
         if r.activity_date in lags:
-            stations.add((r.city, r.station_id))
             key = (r.city, r.station_id, r.hour_of_day)
             sums[key] = sums.get(key, 0) + r.departures
     got = {
@@ -153,3 +153,36 @@ def test_forecast_baseline_equals_brute_force(spark):
         for h in range(24):
             assert got[(c, s, h)] == pytest.approx(sums.get((c, s, h), 0) / demand_models.FORECAST_WEEKS)
     assert all(r.forecast_hour.date() == target for r in demand_models.demand_forecast(spark, demand, weather).collect()[:5])
+
+
+def test_forecast_follows_the_weather(spark):
+    demand, weather = demand_models._demand(spark, sf_dir("sf0.001"))
+    newest = weather.agg(F.max("weather_hour")).first()[0]
+    warmer = weather.withColumn("temp_c", F.col("temp_c") + F.when(F.date_diff(F.lit(newest), "weather_hour") < 7, 15).otherwise(0))
+    slope = {r.feature: r.coefficient for r in demand_models.demand_regression(spark, demand).collect()}["temp_c"]
+    a, b = (
+        {(r.city, r.station_id, r.forecast_hour): r for r in demand_models.demand_forecast(spark, demand, w).collect()}
+        for w in (weather, warmer)
+    )
+    assert slope and any(a[k].forecast_departures != b[k].forecast_departures for k in a)
+    assert all(a[k].baseline == b[k].baseline for k in a)
+
+
+def test_unfinished_iterations_are_errors(spark):
+    edges = spark.range(60).selectExpr("id AS src", "id + 1 AS dst", "1.0D AS weight")
+    nodes = spark.range(61)
+    assert connected_components(nodes, edges).select("label").distinct().count() == 1
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, edges, max_iterations=8)
+    with pytest.raises(RuntimeError):
+        pagerank(nodes, edges, max_iterations=10)
+    assert pagerank(nodes.limit(0), edges.limit(0)).count() == 0
+
+
+def test_global_row_number_keeps_wide_rows(spark):
+    rows = spark.range(2_000_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("wide"), 20).alias("text"))
+    got = global_row_number(rows, [F.col("k").asc()])
+    n, low, high, distinct = got.agg(F.count("*"), F.min("rn"), F.max("rn"), F.count_distinct("rn")).first()
+    assert (n, low, high, distinct) == (2_000_000, 1, 2_000_000, 2_000_000)
+    ranged = got.select("k", "rn").orderBy("rn").limit(1000).collect()
+    assert ranged == sorted(ranged, key=lambda r: r.k)
