@@ -23,7 +23,7 @@ from pedalflow.llm.batches import add_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Matches whose ids a task remembers; beyond this the table starts afresh.
-REMEMBERED_MATCHES = 1_000_000
+REMEMBERED_MATCHES = 200_000
 
 
 def default_rank_file() -> str:
@@ -133,13 +133,14 @@ def decode(encoded: DataFrame, rank_file: str | None = None, ids_col: str = "tok
     ranks = read_ranks(rank_file or default_rank_file())
 
     def prepare():
-        bytes_of = {c: b for b, c in byte_characters().items()}
-        name_of = bpe_model(ranks).id_to_token
-        tokens = {rank: bytes(bytes_of[c] for c in name_of(rank)) for rank in ranks.values()}
+        characters = byte_characters()
+        byte_of = {ord(c): b for b, c in characters.items()}
+        names = {rank: token.decode("latin-1").translate(characters) for token, rank in ranks.items()}
 
-        def convert(values):
-            return [[b"".join(map(tokens.__getitem__, np.frombuffer(v or b"", dtype="<u4").tolist())) for v in values]]
+        def text_bytes(ids: bytes | None) -> bytes:
+            joined = "".join(map(names.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
+            return joined.translate(byte_of).encode("latin-1")
 
-        return convert
+        return lambda values: [[text_bytes(v) for v in values]]
 
     return add_columns(encoded, ids_col, "decoded binary", prepare, __name__)
