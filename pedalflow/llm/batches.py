@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from pedalflow.session import ship_with_tasks
+from pedalflow.session import ensure_checkpoint_dir, ship_with_tasks
 
+# Rows that are held as Python objects at once.
+ROWS_AT_ONCE = 1000
 Convert = Callable[[list], Sequence]
 
 
@@ -34,7 +37,8 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = prepare()
-        for batch in batches:
+        parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for batch in parts:
             made = convert(batch.column(0).to_pylist())
             made = [c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *made], [*batch.schema.names[1:], *new.names])
@@ -42,6 +46,15 @@ def add_columns(
     return kept.mapInArrow(run, StructType(kept.schema.fields[1:] + new.fields))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to this session's checkpoint folder.
+
+    Like ``checkpoint()``, but compressed, and later reads skip columns."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 KINDS = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -25,12 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.batches import add_columns
-from pedalflow.session import ensure_checkpoint_dir, ship_with_tasks
+from pedalflow.llm.batches import add_columns, stored
+from pedalflow.session import ship_with_tasks
 
 LENGTH = 400
-SHARD_BYTES = 400_000
-MERGED_BYTES = 1_600_000
+SHARD_BYTES = 250_000
+MERGED_BYTES = 1_000_000
 # Distinct pieces of one group that a task may have to hold at once.
 GROUP_PIECES = 20_000
 # The hashed substrings have this part of a passage's length.
@@ -290,15 +290,13 @@ def find_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH,
     Returns ``a`` and ``b``, the text's key, and the ascending runs
     ``starts`` to ``ends`` (excluded).  Texts without repeats are left out.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")).filter(F.octet_length("text") >= length)
     texts = texts.select(text_key(F.col("text")).alias("k"), "text").select("k.*", "text")
-    # Copies of a text add to the number of its pieces before anything is shuffled.
-    pieces = find_pieces(texts, length).groupBy("a", "b", "grp", "digest", "start", "passages").agg(F.count("*").alias("copies"))
-    pieces = pieces.checkpoint()
-    kinds = pieces.groupBy("grp", "digest").agg(F.sum("copies").alias("copies"), F.min(F.struct("a", "b", "start", "passages")).alias("at"))
+    pieces = stored(find_pieces(texts, length))
+    kinds = pieces.groupBy("grp", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("a", "b", "start", "passages")).alias("at"))
     groups = kinds.groupBy("grp").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")).filter(F.col("all") > 1)
-    kinds = kinds.join(groups, "grp").select("grp", "digest", "copies", "kinds", "at.*").checkpoint()
+    kinds = kinds.join(groups, "grp").select("grp", "digest", "copies", "kinds", "at.*")
+    kinds = stored(kinds)
 
     wanted = kinds.filter(F.col("kinds") <= group_pieces)
     wanted = wanted.groupBy("a", "b").agg(F.collect_list(F.struct("grp", "digest", "copies", "start", "passages")).alias("wanted"))
@@ -319,7 +317,8 @@ def count_passages(texts: DataFrame, pieces: DataFrame, length: int) -> DataFram
     """Repeated passages of groups too large for one task, as runs of bytes.
 
     Each passage is a row here, counted by its group and its digest."""
-    wanted = pieces.groupBy("a", "b").agg(F.collect_list(F.struct("grp", "digest", "copies", "start", "passages")).alias("wanted"))
+    pieces = pieces.groupBy("a", "b", "start", "passages").agg(F.count("*").alias("copies"))
+    wanted = pieces.groupBy("a", "b").agg(F.collect_list(F.struct("copies", "start", "passages")).alias("wanted"))
     once = Window.partitionBy("a", "b").orderBy("a")
     one_copy = texts.withColumn("n", F.row_number().over(once)).filter("n = 1").drop("n").join(wanted, ["a", "b"])
     each = one_copy.select("a", "b", "text", F.explode("wanted").alias("w")).select("a", "b", "text", "w.*")
