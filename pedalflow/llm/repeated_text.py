@@ -250,16 +250,17 @@ def find_pieces(texts: DataFrame, length: int) -> DataFrame:
 
 def repeated_passages(pieces: DataFrame, length: int) -> DataFrame:
     """Merge the pieces (``grp``, ``digest``, ``copies``, ``piece``) of each
-    group; returns the runs of repeated passages in each, ``first`` to ``last``."""
+    group; returns the runs of repeated passages in each, ``firsts`` to ``lasts``."""
     ship_with_tasks(sys.modules[__name__])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(rows) -> pa.RecordBatch:
             groups, digests, copies, texts = zip(*rows)
             runs = repeats(list(texts), np.array(copies), length)
-            counts = [len(first) for first, _ in runs]
-            columns = [np.repeat(groups, counts), np.repeat(digests, counts), *(np.concatenate(c) for c in zip(*runs))]
-            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["grp", "digest", "first", "last"])
+            found = [i for i, (first, _) in enumerate(runs) if len(first)]
+            columns = [pa.array([of[i] for i in found], pa.int64()) for of in (groups, digests)]
+            columns += [pa.array([runs[i][end] for i in found], pa.list_(pa.int64())) for end in (0, 1)]
+            return pa.RecordBatch.from_arrays(columns, ["grp", "digest", "firsts", "lasts"])
 
         rows, held = [], 0
         for batch in batches:
@@ -273,7 +274,7 @@ def repeated_passages(pieces: DataFrame, length: int) -> DataFrame:
             yield settle(rows)
 
     ordered = pieces.select("grp", "digest", "copies", "piece").repartition("grp").sortWithinPartitions("grp")
-    return ordered.mapInArrow(run, "grp bigint, digest bigint, first bigint, last bigint")
+    return ordered.mapInArrow(run, "grp bigint, digest bigint, firsts array<bigint>, lasts array<bigint>")
 
 
 def slice_pieces(texts: DataFrame, length: int) -> DataFrame:
@@ -303,13 +304,15 @@ def find_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH,
     once = Window.partitionBy("a", "b").orderBy("a")
     one_copy = texts.withColumn("n", F.row_number().over(once)).filter("n = 1").drop("n")
     merged = repeated_passages(slice_pieces(one_copy.join(wanted, ["a", "b"]), length), length)
-    runs = pieces.join(merged, ["grp", "digest"]).select(
-        "a", "b", (F.col("start") + F.col("first")).alias("s"), (F.col("start") + F.col("last") + length - 1).alias("e")
+    # A row stays a piece with all its runs, however many they are.
+    spans = F.zip_with(
+        "firsts", "lasts", lambda i, j: F.struct((F.col("start") + i).alias("s"), (F.col("start") + j + length - 1).alias("e"))
     )
+    runs = pieces.join(merged, ["grp", "digest"]).select("a", "b", spans.alias("runs"))
     large = kinds.filter(F.col("kinds") > group_pieces).select("grp").distinct()
     if not large.isEmpty():
         runs = runs.unionByName(count_passages(texts, pieces.join(large, "grp"), length))
-    together = runs.groupBy("a", "b").agg(F.array_sort(F.collect_set(F.struct("s", "e"))).alias("runs"))
+    together = runs.groupBy("a", "b").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("runs")))).alias("runs"))
     return together.select("a", "b", F.col("runs.s").alias("starts"), F.col("runs.e").alias("ends"))
 
 
@@ -326,7 +329,9 @@ def count_passages(texts: DataFrame, pieces: DataFrame, length: int) -> DataFram
     passage = F.substring("text", (F.col("s") + 1).cast("int"), F.lit(length))
     each = each.select("a", "b", "s", "copies", F.xxhash64(passage).alias("x"), F.xxhash64(passage, F.lit(1)).alias("y"))
     often = each.groupBy("x", "y").agg(F.sum("copies").alias("n")).filter("n > 1")
-    return each.join(often, ["x", "y"]).select("a", "b", "s", (F.col("s") + length).alias("e"))
+    return each.join(often, ["x", "y"]).select(
+        "a", "b", F.array(F.struct("s", (F.col("s") + length).alias("e"))).alias("runs")
+    )
 
 
 def remove_repeats(
