@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pedalflow.llm import language, quality
+from pedalflow.llm.samples import sample_ids
 from tests.llm.helpers import ODD_TEXTS, documents, random_words
 
 
@@ -56,3 +58,16 @@ def test_languages_on_held_out_texts(spark):
     assert [odd[i]["lang_pred"] == "und" for i in range(10)] == [True] * 3 + [False] * 6 + [True]
     assert all(0 <= r["score"] <= 1 for r in odd.values())
     assert language.identify(docs, language.train(docs.limit(0))).first()["lang_pred"] == "und"
+
+
+def test_sample_takes_the_first_ids_of_each_label_by_hash(spark):
+    rows = [(i, "common" if i % 10 else "rare") for i in range(3000)] + [(None, "common"), (1, None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, kind string")
+    hashed = df.dropna().withColumn("h", F.xxhash64("doc_id")).collect()
+    for size in (1, 50, 10_000):
+        want = set()
+        for kind, total in (("common", 2700), ("rare", 300)):
+            own = sorted((r.h, r.doc_id) for r in hashed if r.kind == kind)
+            want |= {(i, kind, total) for _, i in own[: max(1, size // 2)]}
+        assert set(map(tuple, sample_ids(df, "doc_id", "kind", size).collect())) == want
+    assert sample_ids(df.limit(0), "doc_id", "kind", 10).count() == 0
