@@ -345,3 +345,14 @@ WITH usable AS (
 produced AS (SELECT DISTINCT file_path FROM usable WHERE json_type(st) = 'OBJECT')
 SELECT file_path, modified_at FROM status_feeds WHERE file_path NOT IN (SELECT file_path FROM produced)
 """
+
+STATUS_FEED_EMPTY_FILE_REASONS_SQL = (
+    STATUS_FEED_EMPTY_FILES_SQL.replace(
+        "SELECT file_path, modified_at FROM",
+        """SELECT file_path, modified_at,
+  CASE WHEN NOT coalesce(json_valid(body), false) THEN 'unparseable'
+       WHEN json_type(body, '$.data.stations') IS DISTINCT FROM 'ARRAY' THEN 'no_stations_array'
+       ELSE 'no_object_elements' END AS reason
+FROM""",
+    )
+)

@@ -37,6 +37,7 @@ HEAVY_ROUTE_SHARE = 0.001
 # Rain bands in millimetres per hour: none, light below 2.5, heavy from 2.5.
 HEAVY_RAIN_MM = 2.5
 TEMP_BAND_C = 5
+HOUR_MICROS = 3_600_000_000
 
 
 def rank_within(df: DataFrame, group: list[str], value: str) -> DataFrame:
@@ -380,6 +381,34 @@ def approx_heavy_routes(trips: DataFrame, share: float = HEAVY_ROUTE_SHARE) -> D
     )
 
 
+def bikes_in_use_hourly(trips: DataFrame) -> DataFrame:
+    """Per city and hour: trips under way at any time, the most at one instant,
+    and the minutes ridden within the hour.
+
+    A trip is under way from its start, included, to its end, excluded.  It
+    gives each hour it touches a step up and, if it ends there, a step down.
+    Steps at one instant are summed before the shuffle; their running sum is
+    the number of bikes out.
+    """
+    started, ended, hour = F.unix_micros("started_at"), F.unix_micros("ended_at"), F.col("h") * HOUR_MICROS
+    spans = trips.select(
+        "city",
+        started.alias("s"),
+        ended.alias("e"),
+        F.explode(F.sequence(F.floor(started / HOUR_MICROS), F.floor((ended - 1) / HOUR_MICROS))).alias("h"),
+    )
+    since, until = F.greatest("s", hour), F.least("e", hour + HOUR_MICROS)
+    up = F.struct(since.alias("at"), F.lit(1).alias("step"), F.lit(1).alias("trips"), (until - since).alias("ridden"))
+    down = F.struct(until.alias("at"), F.lit(-1).alias("step"), F.lit(0).alias("trips"), F.lit(0).cast("bigint").alias("ridden"))
+    steps = spans.select("city", "h", F.inline(F.array(up, down)))
+    instants = steps.groupBy("city", "h", "at").agg(*[F.sum(c).alias(c) for c in ("step", "trips", "ridden")])
+    out = F.sum("step").over(Window.partitionBy("city", "h").orderBy("at"))
+    hours = instants.withColumn("out", out).groupBy("city", "h").agg(
+        F.sum("trips").alias("trips"), F.max("out").alias("peak_in_use"), (F.sum("ridden") / 60e6).alias("ride_minutes")
+    )
+    return hours.select("city", F.timestamp_micros(hour).alias("activity_hour"), "trips", "peak_in_use", "ride_minutes")
+
+
 # --------------------------------------------------------------------------
 # Jobs over an input folder
 # --------------------------------------------------------------------------
@@ -464,6 +493,10 @@ def daily_system_summary_report(spark, source_dir):
     return daily_system_summary(_staged(spark, source_dir))
 
 
+def bikes_in_use_hourly_report(spark, source_dir):
+    return bikes_in_use_hourly(_clean(spark, source_dir))
+
+
 def round_trip_share_report(spark, source_dir):
     return round_trip_share(_clean(spark, source_dir))
 

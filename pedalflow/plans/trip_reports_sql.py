@@ -255,3 +255,23 @@ WHERE s.n >= 8 AND s.n * s.sxx - s.sx * s.sx > 0 AND s.n * h.departures - s.sx >
   AND (s.n * h.departures - s.sx) * (s.n * h.departures - s.sx) >= 9 * (s.n * s.sxx - s.sx * s.sx)
 """,
 )
+
+BIKES_IN_USE_HOURLY_SQL = _with(
+    CLEAN_TRIPS_CTE,
+    """,
+spans AS (
+  SELECT ride_id, city, started_at AS s, ended_at AS e,
+         unnest(generate_series(date_trunc('hour', started_at), date_trunc('hour', ended_at - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS h
+  FROM clean
+),
+starts AS (
+  SELECT a.city, a.h, a.ride_id, count(*) AS out
+  FROM spans a JOIN spans b ON a.city = b.city AND a.h = b.h AND b.s <= greatest(a.s, a.h) AND b.e > greatest(a.s, a.h)
+  GROUP BY ALL
+),
+peaks AS (SELECT city, h, max(out) AS peak FROM starts GROUP BY ALL)
+SELECT city, h AS activity_hour, CAST(count(*) AS BIGINT) AS trips, CAST(any_value(peak) AS BIGINT) AS peak_in_use,
+       sum(epoch_us(least(e, h + INTERVAL 1 HOUR)) - epoch_us(greatest(s, h))) / 60e6 AS ride_minutes
+FROM spans JOIN peaks USING (city, h) GROUP BY ALL
+""",
+)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from pedalflow.functions import is_json
 from pedalflow.operators import changed_rows, first_per_key
 from pedalflow.plans.status import (
     CHANGE_COLUMNS,
@@ -26,7 +27,7 @@ from pedalflow.plans.status import (
     stage_station_status,
 )
 from pedalflow.session import ship_with_tasks
-from pedalflow.sources.feeds import feed_station_elements
+from pedalflow.sources.feeds import feed_station_elements, has_stations_array, is_json_object, stations_of
 from pedalflow.streaming.tables import landed_file_stream, read_landed, read_upserted, upsert_writer
 
 ship_with_tasks(sys.modules[__name__])
@@ -100,6 +101,17 @@ def empty_feed_files(feeds: DataFrame) -> DataFrame:
     return feeds.select("file_path", "modified_at").join(produced, "file_path", "left_anti")
 
 
+def empty_feed_reasons(feeds: DataFrame) -> DataFrame:
+    """Landed feed files that gave no messages, with the first reason that holds."""
+    body = F.col("body")
+    reason = (
+        F.when(~is_json(body), "unparseable")
+        .when(~has_stations_array(body), "no_stations_array")
+        .when(~F.exists(stations_of(body), is_json_object), "no_object_elements")
+    )
+    return feeds.select("file_path", "modified_at", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def run_fan_out(
     spark: SparkSession, feeds_path: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

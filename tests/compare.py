@@ -14,6 +14,7 @@ TABLES = [
     "trip_archives",
     "weather_payloads",
     "info_feeds",
+    "linked_info_feeds",
     "status_messages",
     "status_feeds",
 ]
