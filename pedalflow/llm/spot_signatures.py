@@ -5,6 +5,10 @@ of a line, and chains it with the next content words.  Running text has many
 spots, so small edits change few signatures.  The fingerprint of a text is the
 set of its signatures, each as eight hexadecimal digits.
 
+Which words are common is counted over all texts.  A language with few texts
+may have none of them, so a fixed share of all other words, chosen by hash,
+are spots too.  Every language thus has spots throughout a text.
+
 Likeness is the Jaccard similarity of two sets.  It can't exceed the ratio of
 their sizes, so the near-duplicate join only compares sets of similar length,
 and only those that share one of their rarest signatures.
@@ -20,17 +24,22 @@ from pyspark.sql import functions as F
 
 from pedalflow.session import ensure_checkpoint_dir
 
-# Articles, pronouns, conjunctions and short verbs of English, German, French and Spanish.
-SPOTS = (
-    "a an the of to and in is it that was for on are as with his they at be this have from or by not but what all"
-    " der die das und ist nicht ein eine zu den von mit auf für im dem sich des auch als an es er sie wie"
-    " le la les un une des et est que qui dans pour pas sur avec au du ce il elle ne se"
-    " el los las una y es en que por con para no se su al lo como más pero"
-).split()
+# The most frequent words of all texts that are spots.
+COMMON_WORDS = 128
+# One in so many of the other words is a spot.
+OTHER_WORDS = 4
+# Scripts written without spaces; each of their letters counts as a word.
+UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+    r"\x{20000}-\x{3FFFF}"
+)
+WORD = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*|\n"
 LINE = "\n"
 CHAIN = 2
 REACH = 8
 ALIKE = 0.8
+# The sign bit of a word's number tells whether it is a spot.
+SPOT = -(2**63)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,24 +47,43 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def signatures(text: Column) -> Column:
+def word_numbers(text: Column) -> Column:
+    """A text's words and line starts in order, each as a 64-bit hash; none for a text without letters."""
+    lettered = F.when(text.rlike(r"\p{L}"), F.concat(F.lit(LINE), F.lower(text))).otherwise("")
+    words = F.regexp_extract_all(lettered, F.lit(WORD), F.lit(0))
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def common_words(docs: DataFrame, text_col: str = "text", most: int = COMMON_WORDS) -> list[int]:
+    """The numbers of the ``most`` most frequent words of all texts."""
+    words = docs.select(F.explode(word_numbers(F.col(text_col))).alias("word")).filter(F.col("word") != F.xxhash64(F.lit(LINE)))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def signatures(text: Column, common: list[int]) -> Column:
     """The sorted set of a text's signatures, as numbers below 2^32.
 
-    Empty for a null text and a text without letters."""
-    words = F.regexp_extract_all(F.concat(F.lit(LINE), F.lower(F.coalesce(text, F.lit("")))), F.lit(r"\p{L}+|\n"), F.lit(0))
+    ``common`` comes from ``common_words``; only sets made with the same words
+    can be compared.  Where content words are missing after a spot, the next words
+    of any kind are added.  Empty for a null text and a text without letters."""
 
-    def is_spot(word: Column) -> Column:
-        return word.isin(*SPOTS, LINE)
+    def marked(word: Column) -> Column:
+        is_spot = word.isin(common) | (word == F.xxhash64(F.lit(LINE))) | (word % OTHER_WORDS == 0)
+        return F.when(is_spot, word.bitwiseOR(F.lit(SPOT))).otherwise(word.bitwiseAND(F.lit(~SPOT)))
 
-    def signature(words: Column, at: Column) -> Column:
-        chain = F.slice(F.filter(F.slice(words, at + 2, REACH), lambda w: ~is_spot(w)), 1, CHAIN)
-        return F.when(F.size(chain) > 0, F.hash(F.element_at(words, at + 1), chain).cast("bigint").bitwiseAND(0xFFFFFFFF))
+    def signature(word: Column, words: Column, at: Column) -> Column:
+        # Single items, since each slice would copy all words of the text.
+        near = F.array(*[F.get(words, at + i) for i in range(1, REACH + 1)])
+        following = F.array(*[F.get(words, at + i) for i in range(1, CHAIN + 1)])
+        chain = F.slice(F.concat(F.filter(near, lambda w: w >= 0), following), 1, CHAIN)
+        return F.hash(word, chain).cast("bigint").bitwiseAND(0xFFFFFFFF)
 
     def of(words: Column) -> Column:
-        made = F.transform(words, lambda word, at: F.when(is_spot(word), signature(words, at)))
+        made = F.transform(words, lambda word, at: F.when((word < 0) & (at + 1 < F.size(words)), signature(word, words, at)))
         return F.array_sort(F.array_distinct(F.array_compact(made)))
 
-    return let(words, of)
+    return let(F.transform(word_numbers(text), marked), of)
 
 
 def as_text(signatures: Column) -> Column:
@@ -85,7 +113,8 @@ def near_duplicates(docs: DataFrame, alike: float = ALIKE, text_col: str = "text
     are one class.  Null ids never name a class unless it has no other.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), signatures(F.col(text_col)).alias("set")).checkpoint()
+    common = common_words(docs, text_col)
+    rows = docs.select(F.col(id_col).alias("id"), signatures(F.col(text_col), common).alias("set")).checkpoint()
     sets = rows.groupBy("set").agg(F.min("id").alias("class_id"))
     members = rows.join(sets, "set").select(F.col("id").alias(id_col), "class_id")
     sets = sets.filter(F.size("set") > 0).withColumn("length", F.size("set")).checkpoint()

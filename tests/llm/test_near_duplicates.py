@@ -59,7 +59,9 @@ def test_spot_signature_links_match_all_pairs(spark):
     rng = random.Random(7)
     texts = [t if t is None else t.replace("w1", "the w1").replace("w2", "of w2") for t in corpus(rng)]
     docs = documents(spark, texts)
-    sets = {r["doc_id"]: frozenset(r["s"]) for r in docs.select("doc_id", spot_signatures.signatures(docs["text"]).alias("s")).collect()}
+    signed = docs.select("doc_id", spot_signatures.signatures(docs["text"], spot_signatures.common_words(docs)).alias("s"))
+    sets = {r["doc_id"]: frozenset(r["s"]) for r in signed.collect()}
+    assert [i for i in range(5) if not sets[i]] == [0, 1, 2]
     members, links = spot_signatures.near_duplicates(docs, alike=0.7)
     of = {r["doc_id"]: r["class_id"] for r in members.collect()}
     assert all((of[i] == of[j]) == (sets[i] == sets[j]) for i in sets for j in sets)
@@ -70,6 +72,24 @@ def test_spot_signature_links_match_all_pairs(spark):
     assert {frozenset((r["a"], r["b"])) for r in links.collect()} == want and want
 
 
+def test_every_language_has_spots_throughout(spark):
+    """Texts of one line that begin alike, in languages that few texts are in."""
+    rng = random.Random(9)
+    made_up = {"russian": ("абвгдежзиклмнопрст", " "), "arabic": ("ابتثجحدرزسشصعفقكلم", " "), "chinese": ("天地人日月山水火木金土大小上下中", "")}
+    texts = ["the cat and the dog of the house " * 5] * 200
+    for letters, space in made_up.values():
+        first = ["".join(rng.choices(letters, k=4)) for _ in range(200)]
+        other = first[:20] + ["".join(rng.choices(letters, k=4)) for _ in range(180)]
+        texts += [space.join(words) for words in (first, other, first[:150] + other[150:])]
+    docs = documents(spark, texts)
+    signed = docs.select("doc_id", spot_signatures.signatures(docs["text"], spot_signatures.common_words(docs)).alias("s"))
+    sets = [set(r["s"]) for r in signed.orderBy("doc_id").collect()][200:]
+    for first, other, edited in zip(sets[::3], sets[1::3], sets[2::3]):
+        assert len(first) > 30
+        assert len(first & other) / len(first | other) < 0.3
+        assert 0.4 < len(first & edited) / len(first | edited) < 0.9
+
+
 def test_connect_long_chains_and_stars(spark):
     rng = random.Random(11)
     order = rng.sample(range(500), 500)
