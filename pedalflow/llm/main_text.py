@@ -25,8 +25,8 @@ BLOCKS = set(
     " footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table"
     " tbody td tfoot th thead tr ul".split()
 )
-# Elements whose whole inside is never text of the page.
-HIDDEN = set("script style title textarea template iframe svg select noscript object canvas math".split())
+# Elements whose whole inside is never text of the page.  A formula's text is; its annotations are not shown.
+HIDDEN = set("script style title textarea template iframe svg select noscript object canvas annotation annotation-xml".split())
 VOID = {"hr"}
 # Open elements that a start tag closes, and the element at which the search for them ends.
 CLOSES = {

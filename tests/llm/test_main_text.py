@@ -31,6 +31,12 @@ def test_page(spark, model):
     assert got[2] == got[3] == "" and len(got) == 5
 
 
+def test_formulas_keep_their_visible_text():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding=tex>E=m</annotation></semantics></math>"
+    page = main_text.read_page(f"<p>Energy is {formula} at rest.</p>")
+    assert [text for _, text, _ in page.runs] == ["Energy is E=m at rest."]
+
+
 def test_held_out_pages(model):
     right = total = 0
     for html in labelled_pages.pages(150, seed=99):
