@@ -47,9 +47,9 @@ def structure(raw: bytes, words: np.ndarray) -> list[float]:
     symbols = size - upper - lower - digits - high - space - ends
     _, times = np.unique(words, return_counts=True)
     # Distinct words among neighbours, which does not depend on the length.
-    whole = words[: max(1, n // WORDS_TOGETHER) * WORDS_TOGETHER] if n >= WORDS_TOGETHER else words
-    near = np.sort(whole.reshape(-1, min(n, WORDS_TOGETHER)), axis=1)
-    distinct = 1 + np.count_nonzero(np.diff(near, axis=1), axis=1)
+    whole = n - n % WORDS_TOGETHER
+    near = np.sort(words[:whole].reshape(-1, WORDS_TOGETHER), axis=1)
+    distinct = len(near) + np.count_nonzero(np.diff(near, axis=1)) + len(np.unique(words[whole:]))
     lines = raw.split(b"\n")
     return [
         np.log1p(size),
@@ -62,7 +62,7 @@ def structure(raw: bytes, words: np.ndarray) -> list[float]:
         min(symbols / n, 5.0),
         len(times) / n,
         times.max() / n,
-        float(distinct.mean()) / near.shape[1],
+        distinct / n,
         np.count_nonzero(words[1:] == words[:-1]) / n,
         len(set(lines)) / len(lines),
         min(size / n, 40.0),

@@ -71,3 +71,10 @@ def test_sample_takes_the_first_ids_of_each_label_by_hash(spark):
             want |= {(i, kind, total) for _, i in own[: max(1, size // 2)]}
         assert set(map(tuple, sample_ids(df, "doc_id", "kind", size).collect())) == want
     assert sample_ids(df.limit(0), "doc_id", "kind", 10).count() == 0
+
+
+def test_distinct_neighbours_count_the_last_words_too():
+    first = [f"w{i}" for i in range(40)]
+    varied, repeated = first + [f"v{i}" for i in range(39)], first + ["v"] * 39
+    shares = [quality.describe(" ".join(words), None)[-4] for words in (first, varied, repeated)]
+    assert shares == pytest.approx([1, 1, 41 / 79])
