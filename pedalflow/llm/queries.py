@@ -6,7 +6,7 @@ row, with digests in place of long outputs, so results are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm import (
@@ -14,6 +14,7 @@ from pedalflow.llm import (
     decontamination,
     language,
     main_text,
+    personal_data,
     quality,
     repeated_text,
     sharding,
@@ -96,3 +97,20 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
     cut = repeated_text.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data; counts are of the kinds found without words nearby."""
+    found = personal_data.find_spans(read(spark, folder, "documents").select("doc_id", "text"))
+    kinds = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    plain = F.filter("personal_data", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id", *[count(kind) for kind in kinds], F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans")
+    )
