@@ -12,11 +12,22 @@ from pyspark.sql.types import StructType
 
 from pedalflow.session import ensure_checkpoint_dir, ship_with_tasks
 
-# Rows that are held as Python objects at once.
+# Rows that are held as Python objects at once, and their bytes unless one row has more.
 ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 8_000_000
 Convert = Callable[[list], Sequence]
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halves of ``batch``, and halves of these, until each is small enough."""
+    if batch.num_rows > 1 and (batch.num_rows > ROWS_AT_ONCE or batch.nbytes > BYTES_AT_ONCE):
+        half = batch.num_rows // 2
+        yield from small_parts(batch.slice(0, half))
+        yield from small_parts(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
+
+
 def add_columns(
     df: DataFrame, source: str, schema: str, prepare: Callable[[], Convert], module: str, keep_source: bool = True
 ) -> DataFrame:
@@ -37,8 +48,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = prepare()
-        parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
-        for batch in parts:
+        for batch in (part for batch in batches for part in small_parts(batch)):
             made = convert(batch.column(0).to_pylist())
             made = [c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *made], [*batch.schema.names[1:], *new.names])

@@ -22,8 +22,9 @@ from pedalflow.llm.batches import add_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Matches whose ids a task remembers; beyond this the table starts afresh.
+# Matches whose ids a task remembers, and their most characters; a full table starts afresh.
 REMEMBERED_MATCHES = 200_000
+REMEMBERED_LENGTH = 32
 
 
 def default_rank_file() -> str:
@@ -71,17 +72,31 @@ def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
 
     class Known(dict):
         def __missing__(self, match: str) -> bytes:
-            if len(self) >= REMEMBERED_MATCHES:
-                self.clear()
             tokens = model.tokenize(match.encode().decode("latin-1").translate(characters))
             ids = np.array([t.id for t in tokens], dtype="<u4").tobytes()
-            self[match] = ids
+            if len(match) <= REMEMBERED_LENGTH:
+                if len(self) >= REMEMBERED_MATCHES:
+                    self.clear()
+                self[match] = ids
             return ids
 
     known = Known()
     return lambda text: b"".join(map(known.__getitem__, split(text)))
 
 
+def id_decoder(ranks: dict[bytes, int]) -> Callable[[bytes | None], bytes]:
+    """A function from ids, as ``text_encoder`` gives them, to the bytes they stand for."""
+    characters = byte_characters()
+    byte_of = {ord(c): b for b, c in characters.items()}
+    names = {rank: token.decode("latin-1").translate(characters) for token, rank in ranks.items()}
+
+    def text_bytes(ids: bytes | None) -> bytes:
+        joined = "".join(map(names.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
+        return joined.translate(byte_of).encode("latin-1")
+
+    return text_bytes
+
+
 def character_starts(text: str, ids: bytes, token_bytes: np.ndarray) -> np.ndarray:
     """For each token the character its first byte belongs to.
 
@@ -92,10 +107,11 @@ def character_starts(text: str, ids: bytes, token_bytes: np.ndarray) -> np.ndarr
     return char_of_byte[np.cumsum(lengths) - lengths].astype(np.int32)
 
 
-def encode(docs: DataFrame, rank_file: str | None = None, text_col: str = "text", offsets: bool = False) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str | None = None, text_col: str = "text", offsets: bool = False, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (binary, little-endian unsigned 32-bit integers) and
     ``n_tokens``, and with ``offsets`` also ``char_starts``, the character at
-    which each token starts.
+    which each token starts.  With ``decoded`` the ids are decoded again in
+    the same step, as by ``decode``.
 
     A null text counts as an empty one, which has no tokens.  Rows are taken
     one by one, so repeated rows and nulls elsewhere make no difference.  No
@@ -105,6 +121,7 @@ def encode(docs: DataFrame, rank_file: str | None = None, text_col: str = "text"
 
     def prepare():
         encode_text = text_encoder(ranks)
+        text_bytes = id_decoder(ranks) if decoded else None
         token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             token_bytes[rank] = len(token)
@@ -115,11 +132,13 @@ def encode(docs: DataFrame, rank_file: str | None = None, text_col: str = "text"
             made = [ids, [len(i) // 4 for i in ids]]
             if offsets:
                 made.append([character_starts(t, i, token_bytes) for t, i in zip(texts, ids)])
+            if decoded:
+                made.append([text_bytes(i) for i in ids])
             return made
 
         return convert
 
-    schema = "token_ids binary, n_tokens bigint" + (", char_starts array<int>" if offsets else "")
+    schema = "token_ids binary, n_tokens bigint" + (", char_starts array<int>" if offsets else "") + (", decoded binary" if decoded else "")
     return add_columns(docs, text_col, schema, prepare, __name__)
 
 
@@ -133,14 +152,7 @@ def decode(encoded: DataFrame, rank_file: str | None = None, ids_col: str = "tok
     ranks = read_ranks(rank_file or default_rank_file())
 
     def prepare():
-        characters = byte_characters()
-        byte_of = {ord(c): b for b, c in characters.items()}
-        names = {rank: token.decode("latin-1").translate(characters) for token, rank in ranks.items()}
-
-        def text_bytes(ids: bytes | None) -> bytes:
-            joined = "".join(map(names.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
-            return joined.translate(byte_of).encode("latin-1")
-
+        text_bytes = id_decoder(ranks)
         return lambda values: [[text_bytes(v) for v in values]]
 
     return add_columns(encoded, ids_col, "decoded binary", prepare, __name__)

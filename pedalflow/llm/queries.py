@@ -29,9 +29,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document with the default byte-level vocabulary."""
-    encoded = byte_bpe.encode(read(spark, folder, "documents").select("doc_id", "text"))
-    decoded = byte_bpe.decode(encoded.drop("text"))
-    return decoded.select(
+    encoded = byte_bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), decoded=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

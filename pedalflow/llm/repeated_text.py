@@ -289,7 +289,7 @@ def find_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH,
     """The bytes of each distinct text that lie in repeated passages.
 
     Returns ``a`` and ``b``, the text's key, and the ascending runs
-    ``starts`` to ``ends`` (excluded).  Texts without repeats are left out.
+    ``starts`` to ``ends`` (excluded), of which some may overlap or repeat.  Texts without repeats are left out.
     """
     texts = docs.select(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")).filter(F.octet_length("text") >= length)
     texts = texts.select(text_key(F.col("text")).alias("k"), "text").select("k.*", "text")
@@ -312,7 +312,7 @@ def find_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH,
     large = kinds.filter(F.col("kinds") > group_pieces).select("grp").distinct()
     if not large.isEmpty():
         runs = runs.unionByName(count_passages(texts, pieces.join(large, "grp"), length))
-    together = runs.groupBy("a", "b").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("runs")))).alias("runs"))
+    together = runs.groupBy("a", "b").agg(F.array_sort(F.flatten(F.collect_set("runs"))).alias("runs"))
     return together.select("a", "b", F.col("runs.s").alias("starts"), F.col("runs.e").alias("ends"))
 
 

@@ -19,10 +19,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.batches import add_columns
+from pedalflow.llm.batches import add_columns, stored
 from pedalflow.session import ensure_checkpoint_dir, ship_with_tasks
 
 SHINGLE_WORDS = 3
@@ -169,6 +169,16 @@ def add_fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int
     return add_columns(docs.withColumn("__text", value), "__text", "fp bigint", prepare, __name__, keep_source=False)
 
 
+def group_fingerprints(prints: DataFrame) -> DataFrame:
+    """For each distinct ``fp`` of ``prints`` (``id``, ``fp``) its group's
+    smallest fingerprint (``root``) and smallest id (``component_id``)."""
+    groups = prints.groupBy("fp").agg(F.min("id").alias("first"))
+    links = close_pairs(groups)
+    rooted = groups.join(connect(links).withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return rooted.join(smallest, "root").select("fp", "root", "component_id")
+
+
 def group_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``id_col``, ``fp`` and ``component_id`` of every row.
 
@@ -181,23 +191,22 @@ def group_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
     ensure_checkpoint_dir(docs.sparkSession)
     prints = add_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text").drop("text")
     prints = prints.checkpoint()
-    groups = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    links = close_pairs(groups)
-    rooted = groups.join(connect(links).withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    return prints.join(group_fingerprints(prints), "fp").select(F.col("id").alias(id_col), "fp", "component_id")
 
 
 def keep_one(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """One row of each group of near duplicates, that with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id all stay, since
-    no result can name them.
+    A row without an id stays only if none of its group has one.  Of rows with
+    the same id, the text's hash decides; of equal rows any one stays.  An id
+    that different texts share names no group, so each text keeps its own.
     """
-    groups = group_near_duplicates(docs.filter(F.col(id_col).isNotNull()), text_col, id_col)
-    staying = groups.select(F.col("component_id").alias("__id")).distinct()
-    named = docs.join(staying, docs[id_col] == F.col("__id"), "left_semi")
-    order = Window.partitionBy(id_col).orderBy(text_col)
-    named = named.withColumn("__place", F.row_number().over(order)).filter("__place = 1").drop("__place")
-    return named.unionByName(docs.filter(F.col(id_col).isNull()))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Numbers are written with the rows, so they stay the same whenever the rows are read.
+    rows = stored(add_fingerprints(docs, text_col).withColumn("__row", F.monotonically_increasing_id()))
+    prints = rows.select(F.col(id_col).alias("id"), "fp", F.xxhash64(text_col).alias("text"), "__row")
+    rank = F.struct(F.col("id").isNull().alias("a"), F.col("id").alias("b"), F.col("text").alias("c"), F.col("__row").alias("row"))
+    # Copies share a fingerprint: the first of each goes on to its group.
+    firsts = prints.groupBy("fp").agg(F.min(rank).alias("first")).join(group_fingerprints(prints), "fp")
+    staying = firsts.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias("__row"))
+    return rows.join(staying, "__row", "left_semi").select(docs.columns)

@@ -27,6 +27,13 @@ def test_ids_match_and_decode_to_the_text(spark):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_decoding_in_the_same_step(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_LENGTH", 3)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_MATCHES", 2)
+    rows = byte_bpe.encode(documents(spark, TEXTS), decoded=True).collect()
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
+
+
 def test_offsets_name_the_character_of_each_token(spark):
     text = "né 漢字😀!"
     row = byte_bpe.encode(documents(spark, [text]), offsets=True).first()

@@ -51,10 +51,19 @@ def test_repeated_and_missing_ids(spark):
     docs = documents(spark, ["one two three", "one two three", "four five six", None], [5, 5, None, 3])
     got = sorted((r["doc_id"] or -1, r["component_id"] or -1) for r in simhash.group_near_duplicates(docs).collect())
     assert got == [(-1, -1), (3, 3), (5, 5), (5, 5)]
-    assert simhash.keep_one(docs).count() == 3
+    assert sorted(r["text"] or "" for r in simhash.keep_one(docs).collect()) == ["", "four five six", "one two three"]
     assert simhash.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, other = "one two three", "quite another text of some words"
+    docs = documents(spark, [one, other, one, one, other, None, ""], [7, 7, None, 2, None, None, None])
+    kept = [(r["doc_id"], r["text"] or "") for r in simhash.keep_one(docs).collect()]
+    assert sorted(kept, key=str) == [(2, one), (7, other), (None, "")]
+    alone = documents(spark, [one, one], [None, None])
+    assert simhash.keep_one(alone).columns == alone.columns and simhash.keep_one(alone).count() == 1
+
+
 def test_spot_signature_links_match_all_pairs(spark):
     rng = random.Random(7)
     texts = [t if t is None else t.replace("w1", "the w1").replace("w2", "of w2") for t in corpus(rng)]
