@@ -46,9 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their token ids, and whether these decode to the text again."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs))
+    encoded = byte_bpe.encode(docs, decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", same).drop("decoded")
+    return encoded.withColumn("round_trip", same).drop("decoded")
 
 
 STAGES = [
