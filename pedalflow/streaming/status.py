@@ -28,6 +28,7 @@ from pedalflow.plans.status import (
 )
 from pedalflow.session import ship_with_tasks
 from pedalflow.sources.feeds import feed_station_elements, has_stations_array, is_json_object, stations_of
+from pedalflow.streaming.compaction import table_rows
 from pedalflow.streaming.tables import landed_file_stream, read_landed, read_upserted, upsert_writer
 
 ship_with_tasks(sys.modules[__name__])
@@ -126,7 +127,7 @@ def run_fan_out(
         .start(table_path)
     )
     query.awaitTermination()
-    return spark.read.schema(MESSAGE_TABLE_SCHEMA).parquet(table_path).select(*MESSAGE_COLUMNS)
+    return table_rows(spark, table_path, MESSAGE_TABLE_SCHEMA).select(*MESSAGE_COLUMNS)
 
 
 # --------------------------------------------------------------------------
