@@ -6,15 +6,17 @@ coefficients (a few dozen numbers) come back to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.plans.hourly import mart_demand_weather, mart_station_hourly, trip_stations, trips_hourly
-from pedalflow.plans.trips import DEFAULT_INGEST_TS, clean_trips, landed_trips, stage_trips
+from pedalflow.plans.trips import DEFAULT_INGEST_TS, SCOPE_END, clean_trips, landed_trips, stage_trips
 from pedalflow.plans.weather import stage_weather, weather_from_payloads
 from pedalflow.session import ensure_checkpoint_dir, ensure_utc, shared
 
@@ -23,6 +25,8 @@ HOUR_FEATURES = [f"hour_{h}" for h in range(1, 24)]
 FEATURES = [*WEATHER_FEATURES, "is_weekend", *HOUR_FEATURES]
 FORECAST_WEEKS = 4
 RECENT_DAYS = 7
+BACKTEST_DAYS = 28
+BACKTEST_WEEKS = 8
 PROFILE_SLOTS = 7 * 24
 CLUSTERS = 6
 CLUSTER_SEED = 7
@@ -116,6 +120,57 @@ def demand_forecast(spark: SparkSession, demand: DataFrame, weather: DataFrame)
     )
 
 
+def backtest_hours(hourly: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Actual, baseline and forecast departures of each station's hours from
+    ``first_day`` to ``last_day``, where any of them isn't 0.
+
+    The baseline is the same hour a week earlier, the forecast its mean over
+    the last ``BACKTEST_WEEKS`` weeks.  Demand is read once: each row is dealt
+    to its own day and to the later days whose forecast it counts for.
+    """
+    weeks = F.explode(F.sequence(F.lit(0), F.lit(BACKTEST_WEEKS))).alias("weeks")
+    recent = hourly.filter(F.col("departures") > 0).filter(F.col("activity_date") > F.lit(first_day - dt.timedelta(weeks=BACKTEST_WEEKS + 1)))
+    dealt = recent.select("city", "station_id", "activity_date", F.hour("activity_hour").alias("hour_of_day"), "departures", weeks)
+    dealt = dealt.withColumn("activity_date", F.date_add("activity_date", 7 * F.col("weeks"))).filter(F.col("activity_date").between(first_day, last_day))
+
+    def total(of: Column) -> Column:
+        return F.sum(F.when(of, F.col("departures")).otherwise(0))
+
+    return dealt.groupBy("city", "station_id", "activity_date", "hour_of_day").agg(
+        total(F.col("weeks") == 0).alias("departures"),
+        total(F.col("weeks") == 1).alias("baseline"),
+        (total(F.col("weeks") > 0) / BACKTEST_WEEKS).alias("forecast"),
+    )
+
+
+def demand_backtest(hourly: DataFrame, last_day: dt.date = SCOPE_END, days: int = BACKTEST_DAYS) -> DataFrame:
+    """Errors of hourly forecasts on each of the last ``days`` days per city.
+
+    All 24 hours count for every station that was active in the city before
+    that day; hours without departures have 0.
+    """
+    first_day = last_day - dt.timedelta(days=days - 1)
+    seen = hourly.groupBy("city", "station_id").agg(F.min("activity_date").alias("since"))
+    each_day = F.explode(F.sequence(F.greatest(F.date_add("since", 1), F.lit(first_day)), F.lit(last_day))).alias("activity_date")
+    tested = seen.groupBy("city", "since").agg(F.count("*").alias("stations")).filter(F.col("since") < F.lit(last_day))
+    tested = tested.select("city", "stations", each_day).groupBy("city", "activity_date").agg((24 * F.sum("stations")).alias("station_hours"))
+
+    hours = backtest_hours(hourly, first_day, last_day).join(seen, ["city", "station_id"]).filter(F.col("since") < F.col("activity_date"))
+    errors = hours.groupBy("city", "activity_date").agg(
+        F.sum("departures").alias("departures"),
+        F.sum(F.pow(F.col("departures") - F.col("baseline"), 2)).alias("baseline_error"),
+        F.sum(F.pow(F.col("departures") - F.col("forecast"), 2)).alias("forecast_error"),
+    )
+    return tested.join(errors, ["city", "activity_date"], "left").select(
+        "city",
+        "activity_date",
+        "station_hours",
+        F.coalesce("departures", F.lit(0)).alias("departures"),
+        (F.coalesce("baseline_error", F.lit(0.0)) / F.col("station_hours")).alias("baseline_mse"),
+        (F.coalesce("forecast_error", F.lit(0.0)) / F.col("station_hours")).alias("forecast_mse"),
+    )
+
+
 def station_profiles(hourly: DataFrame) -> DataFrame:
     """Each station's share of departures in each of the 168 hours of the
     week (day of week x hour of day) as an array, with its total departures.
@@ -177,6 +232,12 @@ def demand_forecast_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand_forecast(spark, demand, weather)
 
 
+def demand_backtest_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    hourly = trips_hourly(stage_trips(clean_trips(landed_trips(spark, source_dir), DEFAULT_INGEST_TS)))
+    return demand_backtest(shared(hourly.select("city", "station_id", "activity_date", "activity_hour", "departures")))
+
+
 def station_demand_clusters_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     staged = stage_trips(clean_trips(landed_trips(spark, source_dir), DEFAULT_INGEST_TS))
