@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ BUCKETS = 4096
 TRAINING_ROWS = 4000
 ROWS_AT_ONCE = 512
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Lower-case ASCII letters and non-ASCII bytes stay, the rest becomes a space.
 LETTER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 # Close relatives by ISO 639-1 code; any other language is a family of its own.
