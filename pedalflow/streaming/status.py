@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from pedalflow.functions import is_json
-from pedalflow.operators import changed_rows, first_per_key
+from pedalflow.operators import first_per_key, sequence_changes
 from pedalflow.plans.status import (
     CHANGE_COLUMNS,
     LATEST_COLUMNS,
@@ -55,6 +57,8 @@ MESSAGE_TABLE_SCHEMA = T.StructType(
         T.StructField("publish_time", T.TimestampType()),
     ]
 )
+# Landed files that one micro-batch takes, so that it stays small however many wait.
+FILES_PER_TRIGGER = 100
 # Rows can land this long after their publish time.
 LATENESS = "3 hours"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -63,7 +67,11 @@ CHANGE_SCHEMA = T.StructType(
     [T.StructField("station_id", T.StringType()), T.StructField("publish_time", T.TimestampType())]
     + [T.StructField(c, T.LongType()) for c in TRACKED]
 )
-STATE_SCHEMA = T.StructType([T.StructField("last", T.StringType()), T.StructField("held", T.StringType())])
+# Snapshots are held and settled by stretches of three hours.
+STRETCH_MICROS = 3 * 3_600_000_000
+# Keyed state with timers needs this store.
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # --------------------------------------------------------------------------
@@ -171,62 +179,75 @@ def run_latest_status(
 # --------------------------------------------------------------------------
 
 
-def _to_records(pdf: pd.DataFrame) -> list[list]:
-    us = pdf["publish_time"].astype("datetime64[us]").astype("int64")
-    cols = [us] + [pdf[c] for c in TRACKED]
-    out = []
-    for vals in zip(*cols, strict=True):
-        out.append([int(vals[0])] + [None if pd.isna(v) else int(v) for v in vals[1:]])
-    return out
-
-
-def _sort_key(rec: list):
-    # publish time, then tracked values ascending with NULLs first.
-    return [rec[0]] + [(v is not None, v if v is not None else 0) for v in rec[1:]]
-
-
-def _changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per station: hold snapshots until the watermark passes them, then emit
-    those whose tracked values differ from the previous snapshot."""
-    last, held = None, []
-    if state.exists:
-        stored = state.get
-        last = json.loads(stored[0]) if stored[0] else None
-        held = json.loads(stored[1]) if stored[1] else []
-    for pdf in batches:
-        held.extend(_to_records(pdf))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready = sorted((r for r in held if r[0] < watermark_us), key=_sort_key)
-    held = [r for r in held if r[0] >= watermark_us]
-    emitted = []
-    for rec in ready:
-        if last is None or rec[1:] != last[1:]:
-            emitted.append(rec)
-        last = rec
-    if held:
-        state.update((json.dumps(last) if last else None, json.dumps(held)))
-        state.setTimeoutTimestamp(min(r[0] for r in held) // 1000)
-    elif last is not None:
-        state.update((json.dumps(last), None))
-    if emitted:
-        out = pd.DataFrame(emitted, columns=["publish_time", *TRACKED])
-        out["publish_time"] = pd.to_datetime(out["publish_time"], unit="us")
-        for c in TRACKED:
-            out[c] = out[c].astype("Int64")
-        out.insert(0, "station_id", key[0])
-        yield out
+def records(snapshots: pd.DataFrame) -> list[list]:
+    """Publish time in microseconds and the tracked values of each snapshot."""
+    times = snapshots["publish_time"].astype("datetime64[us]").astype("int64")
+    each = zip(times, *[snapshots[c] for c in TRACKED], strict=True)
+    return [[int(time), *(None if pd.isna(v) else int(v) for v in values)] for time, *values in each]
+
+
+def snapshot_rank(record: list) -> list:
+    """Publish time, then tracked values ascending with NULLs first."""
+    return [record[0], *((v is not None, v or 0) for v in record[1:])]
+
+
+class StatusChanges(StatefulProcessor):
+    """Holds a station's snapshots by stretches of time until the watermark has
+    passed a stretch, then emits those that differ from the one before them.
+
+    Only one stretch of one station is in memory at once: the others lie in
+    the state store, in parts as they came."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", "record string")
+        self.held = handle.getMapState("held", "stretch bigint, part int", "records string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            stretches = defaultdict(list)
+            for record in records(batch):
+                stretches[record[0] // STRETCH_MICROS].append(record)
+            for stretch, found in stretches.items():
+                part = next(part for part in count() if not self.held.containsKey((stretch, part)))
+                self.held.updateValue((stretch, part), (json.dumps(found),))
+                if part == 0:
+                    self.handle.registerTimer((stretch + 1) * STRETCH_MICROS // 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        stretch = expiredTimerInfo.getExpiryTimeInMs() * 1000 // STRETCH_MICROS - 1
+        ready = []
+        for part in count():
+            held = self.held.getValue((stretch, part))
+            if held is None:
+                break
+            ready += json.loads(held[0])
+            self.held.removeKey((stretch, part))
+        before = self.last.get()
+        last = json.loads(before[0]) if before else None
+        changed = []
+        for record in sorted(ready, key=snapshot_rank):
+            if last is None or record[1:] != last[1:]:
+                changed.append(record)
+            last = record
+        self.last.update((json.dumps(last),))
+        if changed:
+            out = pd.DataFrame(changed, columns=["publish_time", *TRACKED]).astype(dict.fromkeys(TRACKED, "Int64"))
+            out["publish_time"] = pd.to_datetime(out["publish_time"], unit="us")
+            out.insert(0, "station_id", key[0])
+            yield out
+
+    def close(self) -> None:
+        pass
 
 
 def status_change_stream(messages: DataFrame) -> DataFrame:
     """Change rows emitted once the watermark (publish time minus the allowed
-    lateness) has passed them; state per station survives restarts."""
+    lateness) has passed their stretch of time; state per station survives restarts."""
     staged = stage_station_status(messages).filter(F.col("station_id").isNotNull())
-    return (
-        staged.select("station_id", "publish_time", *TRACKED)
-        .withWatermark("publish_time", LATENESS)
-        .groupBy("station_id")
-        .applyInPandasWithState(_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    snapshots = staged.select("station_id", "publish_time", *TRACKED).withWatermark("publish_time", LATENESS)
+    return snapshots.groupBy("station_id").transformWithStateInPandas(StatusChanges(), CHANGE_SCHEMA, "append", "EventTime")
 
 
 def flush_tail(changes: DataFrame, messages: DataFrame) -> DataFrame:
@@ -253,7 +274,8 @@ def flush_tail(changes: DataFrame, messages: DataFrame) -> DataFrame:
     both = after.select(*CHANGE_COLUMNS, F.lit(False).alias("__seed")).unionByName(
         seed_rows.withColumn("__seed", F.lit(True))
     )
-    return changed_rows(both, "station_id", snapshot_order(), TRACKED).filter(~F.col("__seed")).select(*CHANGE_COLUMNS)
+    changed = sequence_changes(both, "station_id", F.to_date("publish_time"), snapshot_order(), TRACKED)
+    return changed.filter(~F.col("__seed")).select(*CHANGE_COLUMNS)
 
 
 def run_status_changes(
@@ -261,7 +283,7 @@ def run_status_changes(
     messages_path: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
     flush: bool = True,
 ) -> DataFrame:
     """Run the change-log stream over the landed messages and return the log.
@@ -270,14 +292,13 @@ def run_status_changes(
     added from a batch pass over the last stretch of input.
     """
     source = landed_file_stream(spark, STATUS_MESSAGE_SCHEMA, messages_path, max_files_per_trigger)
-    query = (
-        status_change_stream(source)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
+    changes = status_change_stream(source).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    store = spark.conf.get(STORE_SETTING)
+    spark.conf.set(STORE_SETTING, STORE)
+    try:  # a query keeps the store that is set when it starts
+        query = changes.outputMode("append").trigger(availableNow=True).start(table_path)
+    finally:
+        spark.conf.set(STORE_SETTING, store)
     query.awaitTermination()
     emitted = spark.read.schema(CHANGE_SCHEMA).parquet(table_path).select(*CHANGE_COLUMNS)
     if not flush:

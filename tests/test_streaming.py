@@ -3,6 +3,7 @@ files, micro-batches and a restart from the checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -46,6 +47,22 @@ def test_status_changes_stream_equals_batch_across_restart(spark, scratch_dir, l
     assert len(rows) == len(set(rows))
 
 
+def test_a_station_with_most_messages_gives_the_same_changes(spark, scratch_dir, landed_status):
+    # Made-up messages: one station reports every 20 seconds, with equal times and repeats among them.
+    start = dt.datetime(2026, 5, 1)
+    rows = []
+    for i in range(6000):
+        station = "hub" if i % 3 else f"s{i % 50}"
+        data = {"station_id": station, "num_bikes_available": i // 7 % 4, "num_docks_available": None if i % 11 == 0 else 5}
+        rows.append((f"m{i}", json.dumps(data), start + dt.timedelta(seconds=20 * (i - i % 2))))
+    spark.createDataFrame(rows, stream_status.STATUS_MESSAGE_SCHEMA).orderBy("publish_time").coalesce(4).write.parquet(landed_status)
+    table, ckpt = os.path.join(scratch_dir, "changes"), os.path.join(scratch_dir, "ckpt")
+    got = stream_status.run_status_changes(spark, landed_status, table, ckpt, max_files_per_trigger=1)
+    want = status.station_status_changes(status.stage_station_status(spark.read.parquet(landed_status)))
+    assert spark_rows(got) == spark_rows(want)
+    assert spark.read.parquet(table).count() > 0  # most changes come from the stream itself
+
+
 def test_latest_status_stream_equals_batch(spark, scratch_dir, landed_status):
     src = os.path.join(sf_dir("sf0.01"), "status_messages.parquet")
     table, ckpt = os.path.join(scratch_dir, "latest"), os.path.join(scratch_dir, "ckpt")
