@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pedalflow.plans.trips import CANONICAL, LANDED_COLUMNS
 from pedalflow.session import ship_with_tasks
 from pedalflow.sources import archives
+from pedalflow.sources.archives import BATCH_ROWS, canonical_rows, csv_records, header_map
 
 FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDED_COLUMNS])
 REJECTED_FILE_SCHEMA = "file_path string, missing_columns string"
@@ -56,9 +57,9 @@ def trip_file_rows(files: DataFrame) -> DataFrame:
                 if missing_columns(content):
                     continue
                 rows = []
-                for _, values in archives.canonical_rows(archives.csv_records(io.BytesIO(content))):
+                for _, values in canonical_rows(csv_records(io.BytesIO(content))):
                     rows.append([*values, path])
-                    if len(rows) == archives.BATCH_ROWS:
+                    if len(rows) == BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=LANDED_COLUMNS)
                         rows = []
                 if rows:
@@ -68,7 +69,7 @@ def trip_file_rows(files: DataFrame) -> DataFrame:
 
 
 def missing_columns(content: bytes | None) -> list[str]:
-    return archives.header_map(next(archives.csv_records(io.BytesIO(content or b"")), []))[1]
+    return header_map(next(csv_records(io.BytesIO(content or b"")), []))[1]
 
 
 def rejected_trip_files(files: DataFrame) -> DataFrame:
