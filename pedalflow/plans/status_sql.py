@@ -356,3 +356,29 @@ STATUS_FEED_EMPTY_FILE_REASONS_SQL = (
 FROM""",
     )
 )
+
+BACKFILL_STATUS_CHANGES_SQL = (
+    "WITH "
+    + STAGE_STATUS_CTE
+    + ", landed AS ("
+    + STATUS_FEED_EXPLODE_SQL
+    + f"""),
+snapshots AS (
+  SELECT station_id, publish_time, {', '.join(TRACKED)} FROM status_rows
+  UNION ALL
+  SELECT station_id, publish_time, {', '.join(TRACKED)} FROM landed WHERE station_id IS NOT NULL
+),
+restated AS (
+  SELECT station_id, publish_time, {', '.join(TRACKED)}
+  FROM (
+    SELECT *, row_number() OVER w AS rn,
+      {' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER w' for c in TRACKED)} AS changed
+    FROM snapshots
+    WINDOW w AS (PARTITION BY station_id ORDER BY {ORDER})
+  ) WHERE rn = 1 OR changed
+)
+SELECT 'add' AS action, * FROM (SELECT * FROM restated EXCEPT ALL SELECT * FROM changes)
+UNION ALL
+SELECT 'remove', * FROM (SELECT * FROM changes EXCEPT ALL SELECT * FROM restated)
+"""
+)
