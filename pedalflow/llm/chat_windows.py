@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalflow.llm.totals import with_totals_before
+
 BUDGET = 1024
 HISTORY_TOKENS = 256
 TURNS_PER_BLOCK = 1000
@@ -37,19 +39,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[|])\\", "$1")
 
 
-def with_totals_before(df: DataFrame, key: str, block: str, order: Sequence[Column], values: dict[str, Column]) -> DataFrame:
-    """Add for each name the sum of its value over the earlier rows of ``key``.
-
-    Sums run within each block, then over one row per block."""
-    rows = Window.partitionBy(key, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    own = df.withColumns({name: F.coalesce(F.sum(v).over(rows), F.lit(0)) for name, v in values.items()})
-    blocks = df.groupBy(F.col(key).alias("__k"), F.col(block).alias("__b")).agg(*[F.sum(v).alias(f"__{n}") for n, v in values.items()])
-    earlier = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns({f"__{n}": F.coalesce(F.sum(f"__{n}").over(earlier), F.lit(0)) for n in values})
-    joined = own.join(blocks, own[key].eqNullSafe(F.col("__k")) & own[block].eqNullSafe(F.col("__b")))
-    return joined.withColumns({n: F.col(n) + F.col(f"__{n}") for n in values}).drop("__k", "__b", *[f"__{n}" for n in values])
-
-
 def format_windows(turns: DataFrame, budget: int = BUDGET, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """One row per window of the conversations in ``turns`` (``conv_id``,
     ``turn``, ``role``, ``text``; other columns are ignored).

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.batches import stored
-from pedalflow.llm.chat_windows import with_totals_before
+from pedalflow.llm.totals import with_totals_before
 from pedalflow.session import ship_with_tasks
 
 BLOCK_TURNS = 8
