@@ -231,15 +231,12 @@ def station_outage_intervals(changes: DataFrame) -> DataFrame:
     return kinds[0].unionByName(kinds[1])
 
 
-def daily_segments(changes: DataFrame, staged: DataFrame) -> DataFrame:
-    """Pieces of time per station and UTC day during which one change row
-    holds: station_id, day, m (minutes), num_bikes_available,
-    num_docks_available.
+def state_spans(changes: DataFrame, staged: DataFrame) -> DataFrame:
+    """The time from ``s`` to ``e`` during which one change row holds, with its
+    bikes and docks available.
 
     A change row holds until the station's next change; the last one holds
     until the station's latest snapshot (zero length if that is itself).
-    Intervals are cut at UTC midnight with ``sequence`` over the days they
-    touch.
     """
     latest = (
         staged.filter(F.col("station_id").isNotNull())
@@ -256,7 +253,18 @@ def daily_segments(changes: DataFrame, staged: DataFrame) -> DataFrame:
         "num_bikes_available",
         "num_docks_available",
     ).join(latest, "station_id", "left")
-    spans = spans.withColumn("e", F.coalesce("next_change", "last_seen"))
+    return spans.withColumn("e", F.coalesce("next_change", "last_seen"))
+
+
+def daily_segments(changes: DataFrame, staged: DataFrame) -> DataFrame:
+    """Pieces of time per station and UTC day during which one change row
+    holds: station_id, day, m (minutes), num_bikes_available,
+    num_docks_available.
+
+    Intervals are cut at UTC midnight with ``sequence`` over the days they
+    touch.
+    """
+    spans = state_spans(changes, staged)
     days = spans.withColumn("day", F.explode(F.sequence(F.to_date("s"), F.to_date("e"))))
     day_start = F.to_timestamp(F.col("day"))
     day_end = F.to_timestamp(F.date_add(F.col("day"), 1))
