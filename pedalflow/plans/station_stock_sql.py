@@ -1,7 +1,7 @@
 """DuckDB statements of what the queries on station stock return."""
 
 from pedalflow.plans.linked_stations_sql import CROSSWALK_CTE
-from pedalflow.plans.status_sql import DAILY_SEGMENTS_CTE, REVERSE_ORDER
+from pedalflow.plans.status_sql import DAILY_SEGMENTS_CTE, REVERSE_ORDER, STATION_EMPTY_FULL_MINUTES_SQL, STATION_INFO_CTE
 from pedalflow.plans.trips_sql import CLEAN_TRIPS_CTE
 
 LINKED_CTE = CLEAN_TRIPS_CTE + "," + CROSSWALK_CTE + "," + DAILY_SEGMENTS_CTE + """,
@@ -71,3 +71,35 @@ SELECT station_id, hour AS activity_hour, us / 60000000.0 AS empty_min, departur
 FROM rated LEFT JOIN usual USING (station_id, hour_of_day, is_weekend) WHERE us > 0
 """
 )
+
+STRANDED_MINUTES_DAILY_SQL = (
+    "WITH "
+    + DAILY_SEGMENTS_CTE
+    + ","
+    + STATION_INFO_CTE
+    + f""",
+places AS (SELECT station_id, radians(lat) AS lat, radians(lon) AS lon FROM stage_station_info WHERE station_id || lat || lon IS NOT NULL),
+near AS (
+  SELECT DISTINCT a.station_id, b.station_id AS other FROM places a JOIN places b ON a.station_id <> b.station_id
+    AND 2 * 6371.0088 * asin(sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2)) <= 0.5
+),
+minutes AS ({STATION_EMPTY_FULL_MINUTES_SQL}),
+own AS (
+  SELECT station_id, day, greatest(s, day::TIMESTAMP) AS a, least(e, day::TIMESTAMP + INTERVAL 1 DAY) AS b FROM days
+  WHERE num_bikes_available = 0 AND least(e, day::TIMESTAMP + INTERVAL 1 DAY) > greatest(s, day::TIMESTAMP)
+),
+offered AS (
+  SELECT o.station_id, o.day, o.a AS own_a, greatest(o.a, s.s) AS a, least(o.b, s.e) AS b
+  FROM own o JOIN near n USING (station_id) JOIN spans s ON s.station_id = n.other AND s.num_bikes_available > 0 AND s.s < o.b AND s.e > o.a AND s.e > s.s
+),
+reached AS (
+  SELECT *, max(b) OVER (PARTITION BY station_id, day, own_a ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until FROM offered
+),
+covered AS (
+  SELECT station_id, day, sum(greatest(0, epoch_us(b) - epoch_us(greatest(a, coalesce(until, a))))) / 60000000.0 AS m FROM reached GROUP BY ALL
+)
+SELECT m.station_id, m.day, (SELECT count(*) FROM near n WHERE n.station_id = m.station_id) AS neighbours, m.empty_min,
+       m.empty_min - coalesce(c.m, 0) AS stranded_min
+FROM minutes m LEFT JOIN covered c USING (station_id, day)
+"""
+)
