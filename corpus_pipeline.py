@@ -17,6 +17,9 @@ from pedalflow.llm import byte_bpe, decontamination, quality, repeated_text, sim
 from pedalflow.llm.queries import read
 from pedalflow.session import work_root
 
+# Fifty words of four letters and a space: longer repeated passages go, in any of the languages.
+PASSAGE_BYTES = 250
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, accepts."""
@@ -34,7 +37,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the passages that occur more than once."""
-    left = repeated_text.remove_repeats(docs, as_text=True).withColumn("text", F.col("kept"))
+    left = repeated_text.remove_repeats(docs, length=PASSAGE_BYTES, as_text=True).withColumn("text", F.col("kept"))
     return left.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 

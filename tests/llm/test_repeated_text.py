@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pedalflow.llm import repeated_text
 from tests.llm.helpers import ODD_TEXTS, documents
 
@@ -44,3 +45,23 @@ def test_empty_table_and_text_output(spark):
     assert repeated_text.remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
     rows = repeated_text.remove_repeats(documents(spark, ["xé" * 20, "é" * 8 + "y"]), length=9, as_text=True).collect()
     assert all("�" not in r["kept"] for r in rows)
+
+
+def test_corpus_loses_repeated_passages_of_over_fifty_words(spark):
+    rng = random.Random(5)
+    # Made-up words; the shared passage has 51 of them and fewer than 400 bytes.
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(3, 7))) for _ in range(400)]
+    passage = " ".join(rng.choices(words, k=51))
+    own = [f"{i} {' '.join(rng.choices(words, k=80))} {i}" for i in range(6)]
+    docs = documents(spark, [f"{a}\n{passage}\n{b}" for a, b in zip(own[:2], own[2:4])] + own[4:])
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert len(passage) < 400
+    assert got == {0: own[0] + own[2], 1: own[1] + own[3], 2: own[4], 3: own[5]}
+
+
+def test_texts_without_single_passages_need_no_row(spark):
+    base = "".join(random.Random(6).choices("abcdef ", k=300))
+    docs = documents(spark, [base] * 3 + ["x" * 9])
+    assert repeated_text.find_single(docs, length=40).count() == 0
+    rows = repeated_text.remove_repeats(docs, length=40).collect()
+    assert sorted((r["n_removed"], r["n_spans"]) for r in rows) == [(0, 0), (300, 1), (300, 1), (300, 1)]
