@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,25 @@ def test_moves_equal_a_sequential_choice(spark):
     assert bike_moves.overnight_bike_moves(table.limit(0), stations).count() == 0
 
 
+def test_moves_compare_few_of_all_pairs(monkeypatch):
+    compared, metres = [], bike_moves.metres
+    monkeypatch.setattr(bike_moves, "metres", lambda *places: compared.append(found := metres(*places)) or found)
+    rng, n = random.Random(4), 4000
+    stations = pd.DataFrame(
+        {
+            "city": "nyc",
+            "activity_date": dt.date(2025, 5, 1),
+            "station_id": [f"s{i}" for i in range(n)],
+            "net_flow": [rng.choice((-2, -1, 1, 2)) for _ in range(n)],
+            "lat": [40.7 + rng.random() / 5 for _ in range(n)],
+            "lon": [-74 + rng.random() / 5 for _ in range(n)],
+        }
+    )
+    moves, flow = bike_moves.day_moves(stations), stations["net_flow"]
+    assert moves["bikes"].sum() == min(flow[flow > 0].sum(), -flow[flow < 0].sum())
+    assert sum(found.size for found in compared) < (flow > 0).sum() * (flow < 0).sum() / 4
+
+
 def demand(spark, rows):
     rows = [(city, station, day, dt.datetime.combine(day, dt.time(hour)), n) for (city, station, day, hour), n in rows.items()]
     return spark.createDataFrame(rows, "city string, station_id string, activity_date date, activity_hour timestamp, departures bigint")
