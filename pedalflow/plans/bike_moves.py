@@ -76,6 +76,8 @@ def day_moves(stations: pd.DataFrame) -> pd.DataFrame:
         if not (any(spare) and any(lacking)):
             break
         left, wanting = np.flatnonzero(spare), np.flatnonzero(lacking)
+        if len(left) * len(wanting) <= PAIRS_AT_ONCE:  # few enough to compare them all
+            reach = REACHES_M[-1]
         rows, columns, distance = pairs_within(from_places[left], to_places[wanting], reach)
         # Both sides are in order of their ids, so the place settles ties.
         order = np.lexsort((columns, rows, distance))
