@@ -65,3 +65,35 @@ def test_texts_without_single_passages_need_no_row(spark):
     assert repeated_text.find_single(docs, length=40).count() == 0
     rows = repeated_text.remove_repeats(docs, length=40).collect()
     assert sorted((r["n_removed"], r["n_spans"]) for r in rows) == [(0, 0), (300, 1), (300, 1), (300, 1)]
+
+
+def moved_bytes(plan):
+    """Bytes that the exchanges of an executed plan moved."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return moved_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return moved_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(moved_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_texts_move_once_to_cut_pieces_and_once_to_lose_them(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefgh ", k=20_000)) for _ in range(12)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeated_text.remove_repeats(documents(spark, [t + texts[0][:900] for t in texts]), length=400)
+        assert len(cut.collect()) == 12
+        moved = moved_bytes(cut._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 1.9 < moved / sum(map(len, texts)) < 2.6
+
+
+def test_equal_pieces_travel_as_one_row(spark):
+    text = "".join(random.Random(10).choices("abcdefgh ", k=900)).encode()
+    texts = spark.createDataFrame([(1, 2, text)] * 5, "a bigint, b bigint, text binary").coalesce(1)
+    rows = repeated_text.find_pieces(texts, 100).collect()
+    assert {r["copies"] for r in rows} == {5}
+    assert len(rows) == len({(r["grp"], r["digest"]) for r in rows})
+    assert sum(r["passages"] for r in rows) == 801
